@@ -1,0 +1,300 @@
+"""Reference SQL (DuckDB dialect) stating exactly what a query returns, over the tables as views.
+
+Each constant is the result of one query, written independently of the Spark code; the tests run it
+with DuckDB over the same Parquet tables and compare. Helpers build the repeated fragments (reading a
+number, the name key, per-column unions) as plain SQL text.
+"""
+
+from __future__ import annotations
+
+from railmine import presets
+
+REPORT_COLUMNS = [presets.REPORT_KEY, presets.REVISION, presets.RECEIVED_AT] + presets.REPORT_TEXT_COLUMNS
+
+
+def num(c: str) -> str:
+    """SQL reading text as a decimal number truncated toward zero, null outside 32-bit range or unreadable."""
+    return f"TRY_CAST(trunc(TRY_CAST(trim({c}) AS DOUBLE)) AS INTEGER)"
+
+
+def code(c: str) -> str:
+    """SQL reading a trimmed run of digits (optionally signed) as an integer."""
+    return f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+
+
+def name_key(c: str) -> str:
+    """SQL name key: delete space, dot and hyphen, upper-case (sharp s as SS), abbreviate street words."""
+    s = f"upper(replace(replace(replace(replace({c}, ' ', ''), '.', ''), '-', ''), 'ß', 'ss'))"
+    for old, new in presets.STREET_ABBREVIATIONS:
+        s = f"replace({s}, '{old}', '{new}')"
+    return s
+
+
+VERSIONS = "(SELECT * FROM crossing_reports QUALIFY row_number() OVER (PARTITION BY report_key, revision) = 1)"
+CURRENT = (
+    "(SELECT * FROM crossing_reports "
+    "QUALIFY row_number() OVER (PARTITION BY report_key ORDER BY revision DESC) = 1)"
+)
+
+TABLE_SHAPE = (
+    "SELECT count(*)::BIGINT AS rows, "
+    "(SELECT count(*) FROM (DESCRIBE crossing_reports))::INTEGER AS columns FROM crossing_reports"
+)
+
+NULL_COUNTS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (count(*) - count({c}))::BIGINT AS nulls FROM crossing_reports"
+    for c in REPORT_COLUMNS
+)
+
+_TEXT = set(presets.REPORT_TEXT_COLUMNS) | {presets.REPORT_KEY}
+
+MISSING_COUNTS = " UNION ALL ".join(
+    (
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {c} = '')::BIGINT AS missing "
+        if c in _TEXT
+        else f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS missing "
+    )
+    + "FROM crossing_reports"
+    for c in REPORT_COLUMNS
+)
+
+VALUE_COUNTS = """
+SELECT state_code AS value, count(*)::BIGINT AS count,
+       (row_number() OVER (ORDER BY count(*) DESC, state_code COLLATE "C" ASC))::INTEGER AS rank
+FROM crossing_reports WHERE state_code IS NOT NULL GROUP BY state_code
+"""
+
+DISTINCT_VALUES = "SELECT DISTINCT highway_user AS value FROM crossing_reports"
+
+CAST_TO_INT = (
+    "SELECT report_key, revision, "
+    + ", ".join(f"{num(c)} AS {c}" for c in presets.MEASURES)
+    + " FROM crossing_reports"
+)
+
+DROP_NULL_ROWS = """
+SELECT report_key, revision, temperature, weather_condition_code FROM crossing_reports
+WHERE temperature IS NOT NULL AND temperature <> '' AND weather_condition_code IS NOT NULL AND weather_condition_code <> ''
+"""
+
+PREVIEW_ROWS = f"""
+SELECT report_key, revision, received_at, date, railroad_name, narrative FROM {VERSIONS}
+ORDER BY report_key COLLATE "C", revision LIMIT 5
+"""
+
+KEYWORD_FLAG = f"""
+SELECT report_key, revision,
+       CASE WHEN contains(narrative, 'PTC') OR contains(narrative, 'ptc') THEN 1 ELSE 0 END AS ptc_check
+FROM {VERSIONS}
+"""
+
+CAP_LABEL = f"""
+SELECT report_key, revision, {num('total_injured_form_55a')} AS injured,
+       CASE WHEN {num('total_injured_form_55a')} > 3 THEN 3 ELSE {num('total_injured_form_55a')} END AS injured_class
+FROM {VERSIONS}
+"""
+
+UNIFY_CODES = f"""
+SELECT report_key, revision,
+  CASE WHEN crossing_warning_location_code IS NULL OR trim(crossing_warning_location_code) IN ('0', 'N')
+            OR {code('crossing_warning_location_code')} = 0 THEN 4
+       ELSE {code('crossing_warning_location_code')} END AS warning_location
+FROM {VERSIONS}
+"""
+
+FILL_CONSTANT = f"""
+SELECT report_key, revision, coalesce(crossing_illuminated, 'Unknown') AS crossing_illuminated,
+       coalesce(warning_connected_to_signal, 'Unknown') AS warning_connected_to_signal,
+       CASE WHEN crossing_warning_expanded_code_12 IS NULL THEN 11
+            ELSE {code('crossing_warning_expanded_code_12')} END AS warning_code
+FROM {VERSIONS}
+"""
+
+SENTINEL_TO_NULL = f"""
+SELECT report_key, revision,
+       CASE WHEN {code('view_obstruction_code')} = 9 THEN NULL ELSE {code('view_obstruction_code')} END
+         AS view_obstruction_code
+FROM {VERSIONS}
+"""
+
+_REMAP = (
+    "CASE WHEN s = 12 AND c = 25 THEN 86 WHEN s = 51 AND c = 515 THEN 19 WHEN s = 51 AND c = 560 THEN 5 "
+    "WHEN s = 51 AND c = 780 THEN 83 WHEN s = 2 AND c = 231 THEN 230 ELSE c END"
+)
+
+REMAP_COUNTY_CODES = f"""
+SELECT report_key, revision, s AS state_fips, c AS county_fips, {_REMAP} AS county_updated
+FROM (SELECT report_key, revision, {code('state_code')} AS s, {code('county_code')} AS c FROM {VERSIONS})
+"""
+
+ONE_HOT_LABELED = (
+    f"SELECT report_key, revision, "
+    + ", ".join(
+        f"CASE WHEN {code('view_obstruction_code')} = {k} THEN 1 ELSE 0 END AS obstruction_{k}" for k in range(1, 9)
+    )
+    + f", CASE WHEN view_obstruction_code IS NULL OR {code('view_obstruction_code')} = 9 THEN 1 ELSE 0 END"
+    + f" AS obstruction_unknown FROM {VERSIONS}"
+)
+
+IMPUTE_MEAN = (
+    "WITH v AS (SELECT report_key, revision, "
+    + ", ".join(f"{num(c)} AS {c}" for c in presets.MEAN_MEASURES)
+    + f" FROM {VERSIONS}), m AS (SELECT "
+    + ", ".join(f"trunc(avg({c}))::INTEGER AS {c}" for c in presets.MEAN_MEASURES)
+    + " FROM v) SELECT report_key, revision, "
+    + ", ".join(f"coalesce(v.{c}, m.{c}) AS {c}" for c in presets.MEAN_MEASURES)
+    + " FROM v, m"
+)
+
+IMPUTE_MODE_NUMERIC = (
+    "WITH v AS (SELECT report_key, revision, "
+    + ", ".join(f"{num(c)} AS {c}" for c in presets.MODE_MEASURES)
+    + f" FROM {VERSIONS}), m AS (SELECT "
+    + ", ".join(
+        f"(SELECT {c} FROM v WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS {c}"
+        for c in presets.MODE_MEASURES
+    )
+    + ") SELECT report_key, revision, "
+    + ", ".join(f"coalesce(v.{c}, m.{c}) AS {c}" for c in presets.MODE_MEASURES)
+    + " FROM v, m"
+)
+
+WIDE_TO_LONG = (
+    "SELECT report_key, revision, feature, value FROM (SELECT report_key, revision, "
+    + ", ".join(f"{num(c)} AS {c}" for c in presets.MEASURES)
+    + f" FROM {VERSIONS}) UNPIVOT INCLUDE NULLS (value FOR feature IN ("
+    + ", ".join(presets.MEASURES)
+    + "))"
+)
+
+QUANTILE_BINS = (
+    "WITH v AS (SELECT report_key, revision, "
+    + ", ".join(f"{num(c)} AS {c}" for c in presets.MEASURES)
+    + f" FROM {VERSIONS}), "
+    + "long AS (SELECT report_key, revision, measure, value FROM v UNPIVOT INCLUDE NULLS (value FOR measure IN ("
+    + ", ".join(presets.MEASURES)
+    + "))), "
+    + "counts AS (SELECT measure, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY measure, value), "
+    + "cum AS (SELECT measure, value, sum(n) OVER (PARTITION BY measure ORDER BY value) AS c, "
+    + "sum(n) OVER (PARTITION BY measure) AS total FROM counts), "
+    + "cuts AS (SELECT DISTINCT measure, (SELECT min(value) FROM cum c2 WHERE c2.measure = cum.measure "
+    + "AND c2.c * 10 >= i * c2.total) AS cut FROM cum, range(1, 10) r(i)) "
+    + "SELECT report_key, revision, long.measure, CASE WHEN value IS NULL THEN NULL ELSE "
+    + "(SELECT count(*) FROM cuts WHERE cuts.measure = long.measure AND cuts.cut <= long.value)::INTEGER END AS bucket "
+    + "FROM long"
+)
+
+SPLIT_GEO_POINT = """
+SELECT geoid,
+  CASE WHEN strpos(geo_point, ',') > 0 THEN TRY_CAST(trim(split_part(geo_point, ',', 1)) AS DOUBLE) END AS latitude,
+  CASE WHEN strpos(geo_point, ',') > 0 THEN TRY_CAST(trim(substr(geo_point, strpos(geo_point, ',') + 1)) AS DOUBLE) END
+    AS longitude
+FROM (SELECT * FROM county_points QUALIFY row_number() OVER (PARTITION BY geoid) = 1)
+"""
+
+_LOOKUP = f"""
+(SELECT {code('statefp')} AS state_fips, {code('countyfp')} AS county_fips, geoid, geo_point, county_name, state_name,
+  CASE WHEN strpos(geo_point, ',') > 0 THEN TRY_CAST(trim(split_part(geo_point, ',', 1)) AS DOUBLE) END AS latitude,
+  CASE WHEN strpos(geo_point, ',') > 0 THEN TRY_CAST(trim(substr(geo_point, strpos(geo_point, ',') + 1)) AS DOUBLE) END
+    AS longitude
+ FROM county_points
+ WHERE {code('statefp')} IS NOT NULL AND {code('countyfp')} IS NOT NULL
+ QUALIFY row_number() OVER (PARTITION BY {code('statefp')}, {code('countyfp')} ORDER BY geoid COLLATE "C") = 1)
+"""
+
+LOAD_COUNTY_POINTS = f"SELECT state_fips, county_fips, latitude, longitude, county_name, state_name FROM {_LOOKUP}"
+
+COUNTY_CENTROID_LOOKUP = f"""
+WITH v AS (SELECT s AS state_fips, {_REMAP} AS county_fips
+           FROM (SELECT {code('state_code')} AS s, {code('county_code')} AS c FROM {VERSIONS})
+           WHERE s IS NOT NULL AND c IS NOT NULL)
+SELECT v.state_fips, v.county_fips, any_value(l.geo_point) AS geo_point, count(*)::BIGINT AS reports
+FROM v LEFT JOIN {_LOOKUP} l USING (state_fips, county_fips)
+GROUP BY v.state_fips, v.county_fips
+"""
+
+GEOCODE_INCIDENTS = f"""
+WITH v AS (SELECT report_key, s AS state_fips, {_REMAP} AS county_fips
+           FROM (SELECT report_key, {code('state_code')} AS s, {code('county_code')} AS c FROM {CURRENT})
+           WHERE s IS NOT NULL AND c IS NOT NULL)
+SELECT v.report_key, v.state_fips, v.county_fips, l.latitude, l.longitude
+FROM v LEFT JOIN {_LOOKUP} l USING (state_fips, county_fips)
+"""
+
+TRAIN_TEST_SPLIT = f"""
+SELECT report_key, (('0x' || substr(md5('1:' || report_key), 1, 8))::BIGINT / 4294967296.0) < 0.2 AS is_test
+FROM {CURRENT}
+"""
+
+INGEST_REPORTS = f"""
+WITH states AS (SELECT DISTINCT {code('statefp')} AS s FROM county_points WHERE {code('statefp')} IS NOT NULL),
+flagged AS (
+  SELECT r.*, CASE WHEN regexp_full_match(date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                   THEN try_strptime(date, '%m/%d/%Y')::DATE END AS incident_date,
+         {code('state_code')} AS state_fips, {code('county_code')} AS county_fips
+  FROM crossing_reports r),
+valid AS (
+  SELECT * FROM flagged WHERE incident_date IS NOT NULL
+     AND (state_code IS NULL OR state_fips IN (SELECT s FROM states)))
+SELECT report_key, revision, received_at, incident_date, state_fips, county_fips,
+       (count(DISTINCT revision) OVER (PARTITION BY report_key))::BIGINT AS versions
+FROM valid QUALIFY row_number() OVER (PARTITION BY report_key ORDER BY revision DESC) = 1
+"""
+
+NORMALIZE_TEXT = (
+    "SELECT report_key, revision, "
+    + ", ".join(f"{name_key(c)} AS {c}" for c in presets.NAMES)
+    + f" FROM {VERSIONS}"
+)
+
+CLEAN_INCIDENTS = (
+    "SELECT report_key, "
+    + ", ".join(f"{name_key(c)} AS {c}" for c in presets.NAMES)
+    + ", CASE WHEN contains(narrative, 'PTC') OR contains(narrative, 'ptc') THEN 1 ELSE 0 END AS ptc_check"
+    + f" FROM {CURRENT}"
+)
+
+DISTINCT_COUNT = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c})::BIGINT AS before, count(DISTINCT {name_key(c)})::BIGINT AS after "
+    "FROM crossing_reports"
+    for c in presets.NAMES
+)
+
+RAILROAD_NAME_MATCH = f"""
+WITH k AS (SELECT {name_key('railroad_name')} AS name_key, count(*) AS reports FROM crossing_reports
+           WHERE railroad_name IS NOT NULL GROUP BY 1),
+r AS (SELECT {name_key('railroad_name')} AS name_key, railroad_code FROM railroads)
+SELECT k.name_key, r.railroad_code, k.reports::BIGINT AS reports FROM k LEFT JOIN r USING (name_key)
+"""
+
+ORACLES = {
+    "table_shape": TABLE_SHAPE,
+    "null_counts": NULL_COUNTS,
+    "missing_counts": MISSING_COUNTS,
+    "value_counts": VALUE_COUNTS,
+    "distinct_values": DISTINCT_VALUES,
+    "cast_to_int": CAST_TO_INT,
+    "drop_null_rows": DROP_NULL_ROWS,
+    "preview_rows": PREVIEW_ROWS,
+    "keyword_flag": KEYWORD_FLAG,
+    "cap_label": CAP_LABEL,
+    "unify_codes": UNIFY_CODES,
+    "fill_constant": FILL_CONSTANT,
+    "sentinel_to_null": SENTINEL_TO_NULL,
+    "remap_county_codes": REMAP_COUNTY_CODES,
+    "one_hot_labeled": ONE_HOT_LABELED,
+    "impute_mean": IMPUTE_MEAN,
+    "impute_mode_numeric": IMPUTE_MODE_NUMERIC,
+    "wide_to_long": WIDE_TO_LONG,
+    "quantile_bins": QUANTILE_BINS,
+    "split_geo_point": SPLIT_GEO_POINT,
+    "load_county_points": LOAD_COUNTY_POINTS,
+    "county_centroid_lookup": COUNTY_CENTROID_LOOKUP,
+    "geocode_incidents": GEOCODE_INCIDENTS,
+    "train_test_split": TRAIN_TEST_SPLIT,
+    "ingest_reports": INGEST_REPORTS,
+    "normalize_text": NORMALIZE_TEXT,
+    "clean_incidents": CLEAN_INCIDENTS,
+    "distinct_count": DISTINCT_COUNT,
+    "railroad_name_match": RAILROAD_NAME_MATCH,
+}

@@ -1,0 +1,54 @@
+"""Every query with reference SQL returns exactly what the SQL returns, on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from railmine.plans import cleaning, geocode, mining, profiling, severity
+from railmine.plans.oracles import ORACLES
+from railmine.sources import ingest
+from tests.conftest import duckdb_rows, same_rows
+
+JOBS = {
+    "table_shape": profiling.table_shape,
+    "null_counts": profiling.null_counts,
+    "missing_counts": profiling.missing_counts,
+    "value_counts": profiling.value_counts,
+    "distinct_values": profiling.distinct_values,
+    "cast_to_int": profiling.cast_to_int,
+    "drop_null_rows": profiling.drop_null_rows,
+    "preview_rows": profiling.preview_rows,
+    "keyword_flag": cleaning.keyword_flag,
+    "cap_label": mining.cap_label,
+    "unify_codes": cleaning.unify_codes,
+    "fill_constant": cleaning.fill_constant,
+    "sentinel_to_null": cleaning.sentinel_to_null,
+    "remap_county_codes": cleaning.remap_county_codes,
+    "one_hot_labeled": cleaning.one_hot_labeled,
+    "impute_mean": mining.impute_mean,
+    "impute_mode_numeric": mining.impute_mode_numeric,
+    "wide_to_long": mining.wide_to_long,
+    "quantile_bins": mining.quantile_bins,
+    "split_geo_point": geocode.split_geo_point,
+    "load_county_points": geocode.load_county_points,
+    "county_centroid_lookup": geocode.county_centroid_lookup,
+    "geocode_incidents": geocode.geocode_incidents,
+    "train_test_split": severity.train_test_split,
+    "ingest_reports": ingest.ingest_reports,
+    "normalize_text": cleaning.normalize_text,
+    "clean_incidents": cleaning.clean_incidents,
+    "distinct_count": profiling.distinct_count,
+    "railroad_name_match": cleaning.railroad_name_match,
+}
+
+
+def test_every_oracle_has_a_job():
+    assert set(ORACLES) == set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, sf, name):
+    got = JOBS[name](spark, sf).collect()
+    want = duckdb_rows(sf, ORACLES[name])
+    ok, why = same_rows(got, want)
+    assert ok, f"{name}: {why}"
