@@ -1,9 +1,10 @@
 """Table profiling: shape, null and missing counts, distinct values and frequencies.
 
-Every per-column statistic is computed for all columns in one pass. Null and missing counts are one
-aggregation over the wide table. Distinct counts unpivot to ``(column_name, value)`` and aggregate
-twice; the first aggregation runs map-side, so a column with few values collapses before the shuffle
-and the cost does not grow with the number of columns times the number of jobs.
+Every per-column statistic is computed for all columns in one pass: the table is unpivoted to
+``(column_name, value)`` and aggregated by column (and by value for distinct counts). The aggregations
+run map-side first, so a column with few values collapses before the shuffle, and the cost does not
+grow with the number of columns times the number of jobs. (One wide aggregation with hundreds of
+expressions compiles into code too large for the JVM to optimise, which is far slower.)
 """
 
 from __future__ import annotations
@@ -22,72 +23,73 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select("rows", F.lit(len(df.columns)).alias("columns"))
 
 
-def _per_column(df: DataFrame, stats: dict[str, callable]) -> DataFrame:
-    """Long table ``(column_name, <stat>...)`` from one aggregation over every column."""
-    aggs = []
-    for i, c in enumerate(df.columns):
-        for name, make in stats.items():
-            aggs.append(make(df, c).alias(f"{name}_{i}"))
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(F.lit(c).alias("column_name"), *[F.col(f"{name}_{i}").alias(name) for name in stats])
-        for i, c in enumerate(df.columns)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+def _long_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``(k, v)``: one row per (row, column) with the value as text, nulls kept.
 
-
-def _nulls(df: DataFrame, c: str):
-    return F.count_if(as_column(c).isNull())
+    The text form is exact for strings, integers and timestamps (microseconds included), and only
+    a string column can hold the empty string.
+    """
+    cols = list(df.columns) if columns is None else list(columns)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), as_column(c).cast("string").alias("v")) for c in cols]))
+    return df.select(pairs.alias("p")).select("p.k", "p.v")
 
 
-def _missing(df: DataFrame, c: str):
-    col = as_column(c)
-    if isinstance(df.schema[c].dataType, StringType):
-        return F.count_if(col.isNull() | (col == F.lit("")))
-    return F.count_if(col.isNull())
+def _ordered(df: DataFrame, stats: DataFrame, fill: dict[str, object]) -> DataFrame:
+    """One row per column of ``df`` in table order, with zeros for columns that had no rows."""
+    names = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
+        "position int, column_name string, data_type string",
+    )
+    out = names.join(stats.withColumnRenamed("k", "column_name"), "column_name", "left")
+    return out.fillna(fill).orderBy("position")
 
 
 def null_counts(df: DataFrame) -> DataFrame:
-    """One row per column: ``column_name``, ``nulls``. Empty strings are not null."""
-    return _per_column(df, {"nulls": _nulls})
+    """One row per column: ``column_name``, ``nulls``. Empty strings are not null.
+
+    The per-column counts run as one unpivot and one aggregation keyed by column name, which is
+    combined map-side down to one row per column and partition.
+    """
+    counts = _long_text(df).groupBy("k").agg(F.count_if(F.col("v").isNull()).alias("nulls"))
+    return _ordered(df, counts, {"nulls": 0}).select("column_name", "nulls")
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """One row per column: ``column_name``, ``missing`` (null, or exactly '' for text columns)."""
-    return _per_column(df, {"missing": _missing})
+    missing = F.count_if(F.col("v").isNull() | (F.col("v") == F.lit("")))
+    counts = _long_text(df).groupBy("k").agg(missing.alias("missing"))
+    return _ordered(df, counts, {"missing": 0}).select("column_name", "missing")
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per column: ``column_name``, ``distinct_values`` (non-null, compared exactly).
-
-    Values are compared through their text form, which is exact for strings, integers and
-    timestamps (microseconds included).
-    """
-    cols = list(df.columns) if columns is None else list(columns)
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("k"), as_column(c).cast("string").alias("v")) for c in cols])
-        ).alias("p")
-    ).select("p.k", "p.v").where(F.col("v").isNotNull())
-    pairs = long.distinct()
-    counted = pairs.groupBy("k").agg(F.count(F.lit(1)).alias("distinct_values"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "k string")
-    return (
-        names.join(counted, "k", "left")
-        .select(F.col("k").alias("column_name"), F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"))
-    )
+    """One row per column: ``column_name``, ``distinct_values`` (non-null, compared exactly)."""
+    pairs = _long_text(df, columns).where(F.col("v").isNotNull()).distinct()
+    counts = pairs.groupBy("k").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return _ordered(df, counts, {"distinct_values": 0}).select("column_name", "distinct_values")
 
 
 def profile(df: DataFrame) -> DataFrame:
-    """One row per column: ``column_name``, ``data_type``, ``rows``, ``nulls``, ``missing``, ``distinct_values``."""
-    types = df.sparkSession.createDataFrame(
-        [(f.name, f.dataType.simpleString()) for f in df.schema.fields], "column_name string, data_type string"
+    """One row per column: ``column_name``, ``data_type``, ``rows``, ``nulls``, ``missing``, ``distinct_values``.
+
+    One unpivot feeds two aggregations: first by (column, value) with a count, then by column. Row,
+    null and empty counts are sums of those counts, and the distinct count is the number of non-null
+    values, so every statistic of every column comes out of one pass over the table.
+    """
+    values = _long_text(df).groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+    stats = values.groupBy("k").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(F.lit(0))).alias("nulls"),
+        F.sum(F.when(F.col("v").isNull() | (F.col("v") == F.lit("")), F.col("n")).otherwise(F.lit(0))).alias("missing"),
+        F.count(F.col("v")).alias("distinct_values"),
     )
-    counts = _per_column(df, {"rows": lambda _df, _c: F.count(F.lit(1)), "nulls": _nulls, "missing": _missing})
-    return (
-        types.join(counts, "column_name")
-        .join(distinct_counts(df), "column_name")
-        .select("column_name", "data_type", "rows", "nulls", "missing", "distinct_values")
+    total = df.count()
+    return _ordered(df, stats, {"rows": total, "nulls": 0, "missing": 0, "distinct_values": 0}).select(
+        "column_name",
+        "data_type",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("nulls").cast("bigint").alias("nulls"),
+        F.col("missing").cast("bigint").alias("missing"),
+        F.col("distinct_values").cast("bigint").alias("distinct_values"),
     )
 
 

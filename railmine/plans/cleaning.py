@@ -87,7 +87,7 @@ OBSTRUCTION_INDICATORS = [f"obstruction_{k}" for k in range(1, 9)] + ["obstructi
 
 def one_hot_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions with the view obstruction code as nine named indicators; null and 9 are 'unknown'."""
-    df = _versions(spark, data_dir, ["view_obstruction_code"])
+    df = with_repaired_codes(_versions(spark, data_dir, PREPARE_SOURCE_COLUMNS))
     ind = crossing_indicators()
     return df.select(*KEYS, *[ind[n].alias(n) for n in OBSTRUCTION_INDICATORS])
 
@@ -98,31 +98,43 @@ def one_hot_dummies(spark: SparkSession, data_dir: str, column: str = "weather_c
     return encode.one_hot_dummies(df, column)
 
 
-def _yes_no_unknown(c: str, prefix: str) -> dict[str, Column]:
-    value = codes.fill_text(c)
-    return encode.indicators(value, {f"{prefix}_yes": "Yes", f"{prefix}_no": "No", f"{prefix}_unknown": "Unknown"})
+REPAIRED_CODES = {
+    "_obstruction": lambda: read_integer_code("view_obstruction_code"),
+    "_obstruction_missing": lambda: F.col("view_obstruction_code").isNull(),
+    "_illuminated": lambda: codes.fill_text("crossing_illuminated"),
+    "_side": lambda: codes.unify_unknown_code("crossing_warning_location_code"),
+    "_signal": lambda: codes.fill_text("warning_connected_to_signal"),
+    "_public": lambda: F.trim(F.col("public_private_code")),
+    "_warning": lambda: codes.fill_code("crossing_warning_expanded_code_12"),
+}
+
+
+def with_repaired_codes(df: DataFrame) -> DataFrame:
+    """Add the repaired crossing codes once, so each indicator is a plain comparison of one column."""
+    return df.withColumns({name: make() for name, make in REPAIRED_CODES.items()})
+
+
+def _flag(condition: Column) -> Column:
+    return F.when(condition, F.lit(1)).otherwise(F.lit(0))
 
 
 def crossing_indicators() -> dict[str, Column]:
-    """The 33 crossing indicators, in order, from the raw crossing columns."""
+    """The 33 crossing indicators, in order, over the columns of :func:`with_repaired_codes`."""
     out: dict[str, Column] = {}
-    obstruction_raw = F.col("view_obstruction_code")
-    obstruction = read_integer_code(obstruction_raw)
+    obstruction = F.col("_obstruction")
     for k in range(1, 9):
-        out[f"obstruction_{k}"] = F.when(obstruction == F.lit(k), F.lit(1)).otherwise(F.lit(0))
-    unknown = obstruction_raw.isNull() | (obstruction == F.lit(presets.OBSTRUCTION_UNKNOWN))
-    out["obstruction_unknown"] = F.when(unknown, F.lit(1)).otherwise(F.lit(0))
-    out.update(_yes_no_unknown("crossing_illuminated", "illuminated"))
-    side = codes.unify_unknown_code("crossing_warning_location_code")
+        out[f"obstruction_{k}"] = _flag(obstruction == F.lit(k))
+    out["obstruction_unknown"] = _flag(F.col("_obstruction_missing") | (obstruction == F.lit(presets.OBSTRUCTION_UNKNOWN)))
+    for name, value in (("yes", "Yes"), ("no", "No"), ("unknown", "Unknown")):
+        out[f"illuminated_{name}"] = _flag(F.col("_illuminated") == F.lit(value))
     for k in range(1, 5):
-        out[f"warning_side_{k}"] = F.when(side == F.lit(k), F.lit(1)).otherwise(F.lit(0))
-    out.update(_yes_no_unknown("warning_connected_to_signal", "signal_connected"))
-    public = F.trim(F.col("public_private_code"))
-    out["public"] = F.when(public == F.lit("Y"), F.lit(1)).otherwise(F.lit(0))
-    out["private"] = F.when(public == F.lit("N"), F.lit(1)).otherwise(F.lit(0))
-    warning = codes.fill_code("crossing_warning_expanded_code_12")
+        out[f"warning_side_{k}"] = _flag(F.col("_side") == F.lit(k))
+    for name, value in (("yes", "Yes"), ("no", "No"), ("unknown", "Unknown")):
+        out[f"signal_connected_{name}"] = _flag(F.col("_signal") == F.lit(value))
+    out["public"] = _flag(F.col("_public") == F.lit("Y"))
+    out["private"] = _flag(F.col("_public") == F.lit("N"))
     for k in range(1, 13):
-        out[f"warning_{k}"] = F.when(warning == F.lit(k), F.lit(1)).otherwise(F.lit(0))
+        out[f"warning_{k}"] = _flag(F.col("_warning") == F.lit(k))
     return out
 
 
@@ -135,7 +147,7 @@ PREPARE_SOURCE_COLUMNS = [
 
 def prepared_features(reports: DataFrame) -> DataFrame:
     """Current reports as report_key, train_speed, injured and the 33 indicators (one projection)."""
-    current = current_reports(reports, PREPARE_SOURCE_COLUMNS)
+    current = with_repaired_codes(current_reports(reports, PREPARE_SOURCE_COLUMNS))
     ind = crossing_indicators()
     return current.select(
         presets.REPORT_KEY,

@@ -74,9 +74,12 @@ def quantile_bins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_reports(reports: DataFrame) -> DataFrame:
     """Current reports prepared for mining: identifiers dropped, measures read and imputed, categories imputed.
 
-    The report key is kept as the row identity. Fill values are fitted on the current reports.
+    The report key is kept as the row identity. Fill values are fitted on the current reports. Only
+    the measure and category columns are carried through the shuffle that picks the current rows;
+    the drop lists then remove whatever identifier or pre-coded columns remain.
     """
-    current = current_reports(reports)
+    wanted = [c for c in reports.columns if c in set(presets.MEASURES) | set(presets.CATEGORIES)]
+    current = current_reports(reports, wanted)
     trimmed = drop_named_columns(current, [c for c in presets.MINING_DROP_COLUMNS if c != presets.REPORT_KEY])
     trimmed = drop_columns_containing(trimmed, presets.CODED_COLUMN_MARKER)
     typed = cast_to_int(trimmed, presets.MEASURES).persist(StorageLevel.MEMORY_AND_DISK)
