@@ -1,4 +1,4 @@
-"""Cleaning and feature preparation for the severity study.
+"""Cleaning and feature preparation for the severity analysis.
 
 * ``clean_incidents``: name columns become matching keys and narratives get a positive-train-control
   flag; written as the cleaned stage table.

@@ -7,7 +7,8 @@ The pipeline goes from the raw delivered rows to rules about one target item:
 3. read the 18 measures as integers and impute them (truncated mean for six, mode for twelve),
    and impute the 56 categories with their most frequent text;
 4. cut every measure into at most ten equal-frequency buckets and label them;
-5. one basket of ``<measure>_<label>`` items per report (categories are not itemised, as in the study);
+5. one basket of ``<measure>_<label>`` items per report (categories are imputed but not itemised;
+   :func:`build_baskets` itemises category values);
 6. FP-Growth, association rules, and the rules that predict the target.
 
 Every job function here takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet tables,

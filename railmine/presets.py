@@ -88,9 +88,9 @@ NAMES = [
     "reporting_railroad_holding_company", "maintenance_railroad_holding_company",
 ]
 
-# Identifier and sparse columns that the pattern-mining study drops before mining. Names absent
-# from a table are ignored. The study's list also names four misspelled maintenance columns; they
-# never match, so the maintenance incident year, month and railroad name are kept and later imputed.
+# Identifier and sparse columns dropped before pattern mining. Names absent from a table are
+# ignored. The maintenance incident year, month and railroad name are not in the list: they are
+# kept and imputed with the other categories.
 MINING_DROP_COLUMNS = (
     [
         "report_year", "report_key", "grade_crossing_id", "date", "time", "minute", "incident_number",
@@ -131,7 +131,7 @@ BASKET_COLUMNS = [
     "weather_condition", "visibility", "highway_user", "crossing_warning_expanded_12", "public_private",
 ]
 
-# Pattern-mining study settings.
+# Pattern-mining settings.
 MIN_SUPPORT = 0.1
 MIN_CONFIDENCE = 0.1
 TARGET_ITEM = "total_injured_form_55a_Moderate"
@@ -175,7 +175,7 @@ FEATURE_PRESETS = {
 # Injury counts above this value share the top class.
 TOP_INJURY_CLASS = 3
 
-# Split and model settings of the severity study.
+# Split and model settings of the severity analysis.
 TEST_SHARE = 0.2
 SPLIT_SEED = 1
 FOLDS = 10
@@ -183,7 +183,7 @@ TREE_MAX_DEPTH = 30
 FOREST_TREES = 100
 MODEL_SEED = 7
 
-# Clustering settings of the weather study.
+# Clustering settings of the weather analysis.
 CLUSTER_FEATURES = ["temperature", "weather_condition_code"]
 CLUSTERS = 4
 KMEANS_MAX_ITER = 300
