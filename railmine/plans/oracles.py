@@ -267,6 +267,96 @@ r AS (SELECT {name_key('railroad_name')} AS name_key, railroad_code FROM railroa
 SELECT k.name_key, r.railroad_code, k.reports::BIGINT AS reports FROM k LEFT JOIN r USING (name_key)
 """
 
+
+def _type_name(c: str) -> str:
+    return {presets.REVISION: "int", presets.RECEIVED_AT: "timestamp"}.get(c, "string")
+
+
+PROFILE_REPORTS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{_type_name(c)}' AS data_type, count(*)::BIGINT AS rows, "
+    f"(count(*) - count({c}))::BIGINT AS nulls, "
+    + (
+        f"count(*) FILTER (WHERE {c} IS NULL OR {c} = '')::BIGINT AS missing, "
+        if c in _TEXT
+        else f"(count(*) - count({c}))::BIGINT AS missing, "
+    )
+    + f"count(DISTINCT {c})::BIGINT AS distinct_values FROM crossing_reports"
+    for c in REPORT_COLUMNS
+)
+
+IMPUTE_MOST_FREQUENT = (
+    f"WITH v AS {VERSIONS}, m AS (SELECT "
+    + ", ".join(
+        f'(SELECT {c} FROM v WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} COLLATE "C" LIMIT 1) AS {c}'
+        for c in presets.CATEGORIES
+    )
+    + ") SELECT report_key, revision, "
+    + ", ".join(f"coalesce(v.{c}, m.{c}) AS {c}" for c in presets.CATEGORIES)
+    + " FROM v, m"
+)
+
+BUILD_BASKETS = (
+    "SELECT report_key, revision, list_sort(list_distinct(list_filter(["
+    + ", ".join(f"'{c}_' || {c}" for c in presets.BASKET_COLUMNS)
+    + f"], lambda x: x IS NOT NULL))) AS items FROM {VERSIONS}"
+)
+
+STANDARDIZE = f"""
+WITH r AS (SELECT report_key, {num('temperature')} AS t, {num('weather_condition_code')} AS w FROM {CURRENT}),
+e AS (SELECT * FROM r WHERE t IS NOT NULL AND w IS NOT NULL),
+s AS (SELECT avg(t) AS mt, CASE WHEN stddev_pop(t) = 0 THEN 1 ELSE stddev_pop(t) END AS st,
+             avg(w) AS mw, CASE WHEN stddev_pop(w) = 0 THEN 1 ELSE stddev_pop(w) END AS sw FROM e)
+SELECT report_key, (t - mt) / st AS z_temperature, (w - mw) / sw AS z_weather FROM e, s
+"""
+
+CSV_SINK = f"SELECT report_key, revision, received_at, highway_name, narrative FROM {CURRENT}"
+
+SELECT_BY_PREFIX = (
+    "SELECT "
+    + ", ".join(c for c in presets.REPORT_TEXT_COLUMNS if c.startswith("maintenance_"))
+    + " FROM crossing_reports"
+)
+
+
+def _flag(cond: str) -> str:
+    return f"CASE WHEN {cond} THEN 1 ELSE 0 END"
+
+
+_SIDE = (
+    "CASE WHEN crossing_warning_location_code IS NULL OR trim(crossing_warning_location_code) IN ('0', 'N') "
+    f"OR {code('crossing_warning_location_code')} = 0 THEN 4 ELSE {code('crossing_warning_location_code')} END"
+)
+_WARNING = f"CASE WHEN crossing_warning_expanded_code_12 IS NULL THEN 11 ELSE {code('crossing_warning_expanded_code_12')} END"
+
+INDICATOR_SQL = {
+    **{f"obstruction_{k}": _flag(f"{code('view_obstruction_code')} = {k}") for k in range(1, 9)},
+    "obstruction_unknown": _flag(f"view_obstruction_code IS NULL OR {code('view_obstruction_code')} = 9"),
+    **{
+        f"illuminated_{n}": _flag(f"coalesce(crossing_illuminated, 'Unknown') = '{v}'")
+        for n, v in (("yes", "Yes"), ("no", "No"), ("unknown", "Unknown"))
+    },
+    **{f"warning_side_{k}": _flag(f"({_SIDE}) = {k}") for k in range(1, 5)},
+    **{
+        f"signal_connected_{n}": _flag(f"coalesce(warning_connected_to_signal, 'Unknown') = '{v}'")
+        for n, v in (("yes", "Yes"), ("no", "No"), ("unknown", "Unknown"))
+    },
+    "public": _flag("trim(public_private_code) = 'Y'"),
+    "private": _flag("trim(public_private_code) = 'N'"),
+    **{f"warning_{k}": _flag(f"({_WARNING}) = {k}") for k in range(1, 13)},
+}
+
+PREPARE_FEATURES = (
+    f"SELECT report_key, {num('train_speed')} AS train_speed, {num('total_injured_form_55a')} AS injured, "
+    + ", ".join(f"{INDICATOR_SQL[n]} AS {n}" for n in presets.INDICATORS)
+    + f" FROM {CURRENT}"
+)
+
+SELECT_FEATURE_SET = (
+    "SELECT report_key, "
+    + ", ".join(presets.FEATURES_REDUCED_TREE)
+    + f", injured AS label FROM ({PREPARE_FEATURES})"
+)
+
 ORACLES = {
     "table_shape": TABLE_SHAPE,
     "null_counts": NULL_COUNTS,
@@ -297,4 +387,12 @@ ORACLES = {
     "clean_incidents": CLEAN_INCIDENTS,
     "distinct_count": DISTINCT_COUNT,
     "railroad_name_match": RAILROAD_NAME_MATCH,
+    "profile_reports": PROFILE_REPORTS,
+    "impute_most_frequent": IMPUTE_MOST_FREQUENT,
+    "build_baskets": BUILD_BASKETS,
+    "standardize": STANDARDIZE,
+    "csv_sink": CSV_SINK,
+    "select_by_prefix": SELECT_BY_PREFIX,
+    "prepare_features": PREPARE_FEATURES,
+    "select_feature_set": SELECT_FEATURE_SET,
 }
