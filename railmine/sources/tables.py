@@ -5,16 +5,17 @@ that most analyses start from.
   the same version, so any one of them stands for all.
 * **current reports**: one row per report_key, its highest revision.
 
-Both are one aggregation keyed on the report key, with map-side partial aggregation, so a
-re-delivered version never crosses the network twice. Report keys carry a handful of revisions at
-most, so neither shuffle can be skewed by a hot key.
+Both keep the first row per group of a window ordered by revision; Spark runs the group limit on
+each map task before the shuffle and again after it, so a re-delivered version never crosses the
+network twice. Report keys carry a handful of revisions at most, so neither shuffle can be skewed by
+a hot key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -100,7 +101,7 @@ def versions(
     The projection comes first, so the shuffle carries only the needed columns.
     """
     cols = _with_keys(reports, columns, keys)
-    return reports.select(*[as_column(c) for c in cols]).dropDuplicates(list(keys))
+    return _first_per_group(reports.select(*[as_column(c) for c in cols]), list(keys), keys[-1])
 
 
 def current_reports(
@@ -111,14 +112,21 @@ def current_reports(
 ) -> DataFrame:
     """One row per ``key``: the row with the highest ``order``, keeping ``columns`` (all by default).
 
-    ``max(struct(order, ...))`` picks the whole winning row in one aggregation; equal rows of the
-    winning revision are copies, so the choice among them does not matter.
+    Equal rows of the winning revision are copies, so the choice among them does not matter.
     """
     cols = _with_keys(reports, columns, (key, order))
-    rest = [c for c in cols if c != key]
-    packed = F.max(F.struct(*[as_column(c) for c in [order] + [c for c in rest if c != order]]))
-    latest = reports.groupBy(as_column(key)).agg(packed.alias("_latest"))
-    return latest.select(as_column(key), *[F.col("_latest").getField(c).alias(c) for c in rest])
+    return _first_per_group(reports.select(*[as_column(c) for c in cols]), [key], order)
+
+
+def _first_per_group(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The first row of each group by ``order`` descending.
+
+    ``row_number() = 1`` over a window lets Spark plan a group limit on both sides of the shuffle:
+    each map task keeps only its best row per key before the exchange, and rows are never compared
+    field by field as a ``max(struct(...))`` aggregation would.
+    """
+    w = Window.partitionBy(*[as_column(k) for k in keys]).orderBy(as_column(order).desc())
+    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == F.lit(1)).drop("_first")
 
 
 def _with_keys(df: DataFrame, columns: Sequence[str] | None, keys: Sequence[str]) -> list[str]:
