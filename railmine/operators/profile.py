@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from railmine.functions.text import as_column, normalize_name
+from railmine.operators.ranking import ranks_within
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -101,15 +102,18 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Frequency of each non-null value: ``value``, ``count`` and ``rank`` (count descending, value ascending).
 
-    The rank is a window over the aggregated values, which number far fewer than the rows.
+    Counting runs map-side first, so a hot value is pre-aggregated before the shuffle. The rank is
+    computed in blocks of the count range, so a column with many distinct values is not ranked in
+    one task.
     """
     counts = (
         df.where(as_column(column).isNotNull())
         .groupBy(as_column(column).alias("value"))
         .agg(F.count(F.lit(1)).alias("count"))
+        .withColumn("_neg", -F.col("count"))
     )
-    order = Window.orderBy(F.col("count").desc(), F.col("value").asc())
-    return counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    ranked = ranks_within(counts, None, ["_neg", "value"], name="rank")
+    return ranked.select("value", "count", F.col("rank").cast("int").alias("rank"))
 
 
 def distinct_name_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
