@@ -53,3 +53,23 @@ def test_discretize_labels_follow_buckets(spark, small):
         assert r["label"] == labels.get(r["bucket"])
     per_report = Counter(r["report_key"] for r in rows)
     assert set(per_report.values()) == {18}
+
+
+def test_approx_cuts_within_rank_tolerance(spark, sf):
+    cuts = mining.quantile_bins_approx(spark, sf).collect()
+    long = mining.wide_to_long(spark, sf).where("value IS NOT NULL").collect()
+    values: dict[str, list[int]] = {}
+    for r in long:
+        values.setdefault(r["feature"], []).append(r["value"])
+    by_measure: dict[str, list] = {}
+    for r in cuts:
+        vs = values[r["measure"]]
+        n = len(vs)
+        lo = sum(1 for v in vs if v < r["cut"]) + 1
+        hi = sum(1 for v in vs if v <= r["cut"])
+        target = math.ceil(r["i"] * n / 10)
+        assert lo - 0.001 * n <= target <= hi + 0.001 * n
+        by_measure.setdefault(r["measure"], []).append((r["i"], r["cut"]))
+    for pairs in by_measure.values():
+        ordered = [c for _, c in sorted(pairs)]
+        assert ordered == sorted(ordered)
