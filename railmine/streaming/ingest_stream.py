@@ -14,8 +14,9 @@ source:
 There is no watermark on purpose: a version may arrive at any time and must never be dropped, so the
 state keeps one entry per version and one per report key. Both aggregates only grow (a higher
 revision wins, versions only increase), so the newest log entry of a key is its current row;
-:func:`curated_view` resolves the log to one row per key. Stopping and restarting a query resumes
-from its checkpoint with nothing lost or doubled.
+:func:`curated_view` resolves the log to one row per key, starting from the latest compacted
+snapshot (:func:`compact`) so the log read stays short. Stopping and restarting a query resumes from
+its checkpoint with nothing lost or doubled.
 """
 
 from __future__ import annotations
@@ -103,12 +104,47 @@ def run_ingest_stream(
     curated.awaitTermination()
 
 
+def _latest_snapshot(spark: SparkSession, output: str) -> tuple[str, int] | None:
+    """(path, last batch id) of the newest compacted snapshot, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(output + "/snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [
+        st.getPath()
+        for st in fs.listStatus(root)
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    if not done:
+        return None
+    best = max(done, key=lambda p: int(p.getName().split("=")[1]))
+    return best.toString(), int(best.getName().split("=")[1])
+
+
 def curated_view(spark: SparkSession, output: str) -> DataFrame:
-    """One row per report key: its newest entry in the upsert log (every source column and versions)."""
+    """One row per report key: its newest entry, from the latest snapshot and the log entries after it."""
     log = spark.read.parquet(output + "/updates")
+    snapshot = _latest_snapshot(spark, output)
+    if snapshot is not None:
+        path, upto = snapshot
+        log = spark.read.parquet(path).unionByName(log.where(F.col("batch_id") > F.lit(upto)))
     cols = [c for c in log.columns if c not in (presets.REPORT_KEY, "batch_id")]
     newest = log.groupBy(presets.REPORT_KEY).agg(F.max(F.struct("batch_id", *cols)).alias("n"))
-    return newest.select(presets.REPORT_KEY, *[F.col("n").getField(c).alias(c) for c in cols])
+    return newest.select(presets.REPORT_KEY, F.col("n.batch_id").alias("batch_id"), *[F.col("n").getField(c).alias(c) for c in cols])
+
+
+def compact(spark: SparkSession, output: str) -> None:
+    """Write the current rows as a new snapshot folder named after the last batch it covers.
+
+    Readers then scan the snapshot plus only the log entries written after it. Snapshots are never
+    rewritten in place, so a reader is never left without a complete table.
+    """
+    newest = spark.read.parquet(output + "/updates").agg(F.max("batch_id")).first()[0]
+    snapshot = _latest_snapshot(spark, output)
+    if newest is None or (snapshot is not None and snapshot[1] >= newest):
+        return
+    curated_view(spark, output).write.mode("overwrite").parquet(f"{output}/snapshots/upto={newest}")
 
 
 def ingest_reports_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -123,4 +159,5 @@ def ingest_reports_stream(spark: SparkSession, data_dir: str, output: str | None
         out + "/checkpoints",
         glob="crossing_reports.parquet",
     )
+    compact(spark, out + "/tables")
     return curated_view(spark, out + "/tables").select(*RESULT_COLUMNS)

@@ -81,6 +81,7 @@ def test_stream_restart_equals_batch(spark, sf, tmp_path):
     for i in range(3):
         shutil.copy(staged / f"part-{i}.parquet", landing / f"part-{i}.parquet")
     ingest_stream.run_ingest_stream(spark, str(landing), counties, out, cp, max_files_per_trigger=1)
+    ingest_stream.compact(spark, out)
     for i in range(3, parts):
         shutil.copy(staged / f"part-{i}.parquet", landing / f"part-{i}.parquet")
     ingest_stream.run_ingest_stream(spark, str(landing), counties, out, cp, max_files_per_trigger=2)
