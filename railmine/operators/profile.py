@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from railmine.functions.text import as_column, normalize_name
 from railmine.operators.ranking import ranks_within
