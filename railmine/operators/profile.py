@@ -82,8 +82,7 @@ def profile(df: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("v").isNull() | (F.col("v") == F.lit("")), F.col("n")).otherwise(F.lit(0))).alias("missing"),
         F.count(F.col("v")).alias("distinct_values"),
     )
-    total = df.count()
-    return _ordered(df, stats, {"rows": total, "nulls": 0, "missing": 0, "distinct_values": 0}).select(
+    return _ordered(df, stats, {"rows": 0, "nulls": 0, "missing": 0, "distinct_values": 0}).select(
         "column_name",
         "data_type",
         F.col("rows").cast("bigint").alias("rows"),

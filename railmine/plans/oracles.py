@@ -357,6 +357,18 @@ SELECT_FEATURE_SET = (
     + f", injured AS label FROM ({PREPARE_FEATURES})"
 )
 
+DROP_NAMED_COLUMNS = (
+    "SELECT "
+    + ", ".join(c for c in REPORT_COLUMNS if c not in presets.MINING_DROP_COLUMNS)
+    + " FROM crossing_reports"
+)
+
+DROP_COLUMNS_CONTAINING = (
+    "SELECT "
+    + ", ".join(c for c in REPORT_COLUMNS if presets.CODED_COLUMN_MARKER not in c)
+    + " FROM crossing_reports"
+)
+
 ORACLES = {
     "table_shape": TABLE_SHAPE,
     "null_counts": NULL_COUNTS,
@@ -395,4 +407,6 @@ ORACLES = {
     "select_by_prefix": SELECT_BY_PREFIX,
     "prepare_features": PREPARE_FEATURES,
     "select_feature_set": SELECT_FEATURE_SET,
+    "drop_named_columns": DROP_NAMED_COLUMNS,
+    "drop_columns_containing": DROP_COLUMNS_CONTAINING,
 }

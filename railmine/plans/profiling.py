@@ -78,6 +78,16 @@ def drop_null_rows(
     return cols.drop_null_rows(df, list(columns))
 
 
+def drop_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row without the identifier and sparse columns that pattern mining leaves out."""
+    return cols.drop_named_columns(read_reports(spark, data_dir), presets.MINING_DROP_COLUMNS)
+
+
+def drop_columns_containing(spark: SparkSession, data_dir: str, marker: str = presets.CODED_COLUMN_MARKER) -> DataFrame:
+    """Every row without the pre-coded columns (names containing ``marker``)."""
+    return cols.drop_columns_containing(read_reports(spark, data_dir), marker)
+
+
 def sample_rows(spark: SparkSession, data_dir: str, fraction: float = 0.001, seed: int = 3) -> DataFrame:
     """A reproducible Bernoulli sample of rows, decided by a hash of each row's values."""
     return sampling.sample_rows(read_reports(spark, data_dir), fraction, seed).select(*KEYS)

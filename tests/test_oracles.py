@@ -47,6 +47,8 @@ JOBS = {
     "select_by_prefix": profiling.select_by_prefix,
     "prepare_features": cleaning.prepare_features,
     "select_feature_set": cleaning.select_feature_set,
+    "drop_named_columns": profiling.drop_named_columns,
+    "drop_columns_containing": profiling.drop_columns_containing,
 }
 
 
