@@ -169,7 +169,19 @@ def mine_incident_rules(
     support: float = presets.MIN_SUPPORT,
     confidence: float = presets.MIN_CONFIDENCE,
 ) -> DataFrame:
-    """From raw reports to the rules whose consequent is exactly ``[target]``."""
+    """From raw reports to the rules whose consequent is exactly ``[target]``, lift above 1.
+
+    With the default ``max_items`` of 2 the frequent itemsets that matter are the target and its
+    pairs, so they are counted directly (exactly the itemsets and rules FP-Growth would give);
+    larger ``max_items`` mine all itemsets with FP-Growth and filter its rules.
+    """
+    if max_items <= 2:
+        baskets = incident_baskets(spark, data_dir).select("items").persist(StorageLevel.MEMORY_AND_DISK)
+        rules = patterns.rules_to_target(baskets, target, support, confidence) if max_items == 2 else None
+        if rules is None:
+            return spark.createDataFrame([], "antecedent array<string>, consequent array<string>, "
+                                             "confidence double, lift double, support double")
+        return rules.where(F.col("lift") > F.lit(1.0))
     model = fit_incident_model(spark, data_dir, support, confidence)
     rules = patterns.rules_for_consequent(patterns.association_rules(model), target, max_items, only_target=True)
     return rules.drop("rank")
