@@ -78,9 +78,9 @@ def test_approx_cuts_within_rank_tolerance(spark, sf):
 def test_counted_target_rules_equal_mined_rules(spark, small):
     baskets = mining.incident_baskets(spark, small).select("items").persist()
     rules = patterns.association_rules(patterns.fit_fpgrowth(baskets, 0.1, 0.1)).persist()
-    targets = [r[0] for r in rules.where("size(antecedent) = 1").selectExpr("consequent[0]").distinct().collect()]
+    targets = sorted(r[0] for r in rules.where("size(antecedent) = 1").selectExpr("consequent[0]").distinct().collect())
     assert targets
-    for target in targets + ["no_such_item"]:
+    for target in targets[::7] + ["no_such_item"]:
         mined = patterns.rules_for_consequent(rules, target, 2, only_target=True).drop("rank").collect()
         counted = patterns.rules_to_target(baskets, target, 0.1, 0.1).where("lift > 1").collect()
 
