@@ -91,9 +91,9 @@ def _sets_of(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.n
         if b - a >= width:
             yield np.unique(runs[a : b - width + 1])
         elif b > a:
-            whole = np.uint64(b - a)
-            for h in words[a:b]:
-                whole = (whole * _STEP + h) & np.uint64(0xFFFFFFFFFFFFFFFF)
+            whole = int(b - a)
+            for h in words[a:b].tolist():
+                whole = (whole * int(_STEP) + h) & 0xFFFFFFFFFFFFFFFF
             yield mix(np.array([whole], dtype=np.uint64), 2)
         else:
             yield np.zeros(0, dtype=np.uint64)
