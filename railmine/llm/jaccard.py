@@ -58,11 +58,13 @@ def linked_components(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     signed = cut_lineage(docs.mapInArrow(_signatures, SIGNATURE))
-    sets = signed.where("n > 0 and doc_id is not null").groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("rep"))
-    ids = cut_lineage(_found_elsewhere(signed).join(sets, ["n", "d1", "d2"]).select(F.col("rep").alias("doc_id")))
+    sets = cut_lineage(signed.where("n > 0 and doc_id is not null").groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("rep")))
+    ids = cut_lineage(_found_elsewhere(signed).join(sets, ["n", "d1"]).select(F.col("rep").alias("doc_id")))
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    candidates = cut_lineage(docs.join(ids, "doc_id", "left_semi").mapInArrow(_token_sets, "id long, n long, tokens array<long>").dropDuplicates(["id"]))
+    candidates = cut_lineage(docs.join(ids, "doc_id", "left_semi").mapInArrow(_token_sets, "id long, n long, tokens array<long>"))
+    if candidates.count() > ids.count():
+        candidates = cut_lineage(candidates.dropDuplicates(["id"]))
     links = _verified_links(candidates, _classes(candidates))
     found = connected_components(links)
     member = signed.select("doc_id", "n", "d1", "d2").join(sets, ["n", "d1", "d2"], "left")
@@ -114,19 +116,19 @@ def _lists(tokens: np.ndarray, owner: np.ndarray, at: np.ndarray, n: int) -> pa.
 
 
 def _found_elsewhere(signed: DataFrame) -> DataFrame:
-    """Sets (n, d1, d2) that have enough of their first tokens in common with other sets.
+    """Sets (n, d1) that have enough of their first tokens in common with other sets.
 
-    A set with copies in several batches is counted in each, so its count may be too high, never too low.
+    A set with copies in several batches is counted in each, so its count may be too high, never too low. The
+    same goes for tokens that agree in the 48 bits which are sent.
     """
-    key = ["n", "d1", "d2"]
-    sent = signed.select(*key, F.explode("single").alias("token"), F.lit(1).alias("counts")).union(
-        signed.select(*key, F.explode("witness"), F.lit(0))
-    )
+    short = lambda tokens: F.explode(F.transform(tokens, lambda t: t.bitwiseAND(F.lit((1 << 48) - 1)))).alias("token")
+    sent = signed.select("d1", short("single"), F.lit(1).alias("counts")).union(signed.select("d1", short("witness"), F.lit(0)))
     by_token = Window.partitionBy("token")
     shared = sent.withColumn("lo", F.min("d1").over(by_token)).withColumn("hi", F.max("d1").over(by_token)).where("lo != hi")
-    hits = shared.select(*key, "counts").union(signed.where("repeated > 0").select(*key, "repeated"))
+    hits = shared.select("d1", "counts").union(signed.where("repeated > 0").select("d1", "repeated"))
+    hits = hits.groupBy("d1").agg(F.sum("counts").alias("hits"))
     need = F.ceil(F.col("n") * F.lit(PERCENT * SURPLUS) / F.lit(10000))
-    return hits.groupBy(*key).agg(F.sum("counts").alias("hits")).where(F.col("hits") >= need).select(*key)
+    return signed.where("n > 0").select("n", "d1").distinct().join(hits, "d1").where(F.col("hits") >= need).select("n", "d1")
 
 
 def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,9 +145,9 @@ def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _classes(candidates: DataFrame) -> DataFrame:
     """(id, class) such that linked candidates have the same class, from two rarest-first orders."""
-    tokens = candidates.select("id", "n", F.explode("tokens").alias("token"))
+    tokens = candidates.select("id", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1")
-    common = tokens.join(counts, "token")
+    common = tokens.join(counts, "token").join(candidates.select("id", "n"), "id")
     of_doc = Window.partitionBy("id")
     # Tokens that no other document has come first in both orders and use up their share of the prefix.
     room = F.floor(F.col("n") * F.lit(100 - PERCENT) / F.lit(100)) + F.lit(1) - (F.col("n") - F.count("*").over(of_doc))
