@@ -98,11 +98,11 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = []
-                for text, marks, known in zip(*(batch.column(c).to_pylist() for c in ("text", "marks", "item_ids"))):
-                    words = words_of(text)
+                for text, marks, known in zip(*(batch.column(c) for c in ("text", "marks", "item_ids"))):
+                    words = words_of(text.as_py())
                     spans, ids = index.search(words)
-                    marked = {i for span in spans for i in range(*span)}.union(marks)
-                    rows.append((len(words), sorted(marked), sorted(ids.union(known))))
+                    marked = {i for span in spans for i in range(*span)}.union(marks.as_py())
+                    rows.append((len(words), sorted(marked), sorted(ids.union(known.as_py()))))
                 n, marks, ids = zip(*rows) if rows else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("text"), pa.array(n, pa.int64()),
@@ -120,8 +120,8 @@ def without_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         def clean(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = batch.column("text").to_pylist()
-                yield batch.filter(pa.array([not index.search(words_of(t))[0] for t in texts], pa.bool_()))
+                clean_rows = [not index.search(words_of(t.as_py()))[0] for t in batch.column("text")]
+                yield batch.filter(pa.array(clean_rows, pa.bool_()))
 
         docs = docs.mapInArrow(clean, docs.schema)
     return docs

@@ -175,7 +175,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            scores = [model.score(t) for t in b.column("text").to_pylist()]
+            scores = [model.score(t.as_py()) for t in b.column("text")]
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
     docs = docs.select("doc_id", "text")
@@ -187,6 +187,6 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield b.filter(pa.array([model.score(t) < threshold for t in b.column("text").to_pylist()], pa.bool_()))
+            yield b.filter(pa.array([model.score(t.as_py()) < threshold for t in b.column("text")], pa.bool_()))
 
     return docs.mapInArrow(clean, docs.schema)
