@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from railmine import presets
-from railmine.functions.numbers import read_integer_code
+from railmine.functions.numbers import DECIMAL_TEXT, read_integer_code
 from railmine.functions.text import as_column
 
 
@@ -80,7 +80,8 @@ def split_point(point: Column | str) -> tuple[Column, Column]:
 
 
 def _read_double(c: Column) -> Column:
-    value = F.trim(c).try_cast("double")
+    text = F.trim(c)
+    value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from railmine.functions.text import as_column
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def read_number(c: Column | str) -> Column:
@@ -22,8 +23,8 @@ def read_number(c: Column | str) -> Column:
     give null. Going through ``double`` is what keeps fractions: a direct ``try_cast`` to ``int``
     would turn ``'12.7'`` into null.
     """
-    as_double = F.trim(as_column(c)).try_cast("double")
-    return as_double.try_cast("int")
+    text = F.trim(as_column(c))
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double").try_cast("int"))
 
 
 def read_integer_code(c: Column | str) -> Column:

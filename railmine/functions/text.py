@@ -54,7 +54,7 @@ def strip_whitespace(c: Column | str) -> Column:
     spaces and the other Unicode separators. Inner characters stay, null stays null and white
     space alone gives the empty string.
     """
-    return F.regexp_replace(as_column(c), r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", "")
+    return F.regexp_replace(as_column(c), r"(?U)^\s+|\s+$", "")
 
 
 def is_missing_text(c: Column | str) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,40 +35,28 @@ def one_hot_labeled(
     return out.drop(column) if drop else out
 
 
-def discover_levels(df: DataFrame, column: str, max_levels: int = 1000) -> list:
-    """The distinct non-null values of a column, sorted; raises if there are more than ``max_levels``."""
-    found = (
-        df.where(as_column(column).isNotNull()).select(as_column(column).alias("v")).distinct()
-        .orderBy("v").limit(max_levels + 1).collect()
-    )
-    if len(found) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels; one-hot encoding it would be too wide")
-    return [r["v"] for r in found]
+def discover_levels(df: DataFrame, column: str) -> list:
+    """The distinct non-null values of a column, sorted: as many as the encoded table has columns for them."""
+    found = df.where(as_column(column).isNotNull()).select(as_column(column).alias("v")).distinct().orderBy("v")
+    return [r["v"] for r in found.collect()]
 
 
 def dummy_name(column: str, value: object) -> str:
-    """``<column>_<value>`` with characters outside letters, digits and '_' replaced by '_'."""
-    return re.sub(r"[^0-9A-Za-z_]", "_", f"{column}_{value}")
+    """``<column>_<value>``, with the value as it is."""
+    return f"{column}_{value}"
 
 
 def one_hot_dummies(
     df: DataFrame,
     column: str,
-    max_levels: int = 1000,
     levels: Sequence | None = None,
 ) -> DataFrame:
     """Replace ``column`` with one 0/1 column per level named ``<column>_<value>``; missing gives all zeros.
 
-    Levels are discovered from the data (bounded by ``max_levels``) unless given, so a fitted list
-    can be reused on new data. Distinct values that map to the same name share one column.
+    Levels are discovered from the data unless given, so a fitted list can be reused on new data. Values that
+    differ only in case have columns of their own.
     """
-    found = discover_levels(df, column, max_levels) if levels is None else list(levels)
-    grouped: dict[str, list] = {}
-    for v in found:
-        grouped.setdefault(dummy_name(column, v), []).append(v)
+    found = discover_levels(df, column) if levels is None else list(levels)
     col = as_column(column)
-    cols = {
-        name: F.when(col.isin(*[F.lit(v) for v in vals]), F.lit(1)).otherwise(F.lit(0))
-        for name, vals in grouped.items()
-    }
-    return df.withColumns(cols).drop(column)
+    dummies = [F.when(col == F.lit(v), F.lit(1)).otherwise(F.lit(0)).alias(dummy_name(column, v)) for v in found]
+    return df.select(*[as_column(c) for c in df.columns if c != column], *dummies)

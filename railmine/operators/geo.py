@@ -53,8 +53,7 @@ def attach_points(
     df: DataFrame,
     lookup: DataFrame,
     columns=("latitude", "longitude"),
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Left-join the lookup's ``columns`` on (state_fips, county_fips); unmatched rows keep nulls."""
     small = lookup.select("state_fips", "county_fips", *columns)
-    return df.join(checked_broadcast(small, max_broadcast_rows), ["state_fips", "county_fips"], "left")
+    return df.join(small, ["state_fips", "county_fips"], "left")

@@ -30,7 +30,9 @@ def _long_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     a string column can hold the empty string.
     """
     cols = list(df.columns) if columns is None else list(columns)
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), as_column(c).cast("string").alias("v")) for c in cols]))
+    # Times count as microseconds: as text, two times an hour apart look alike when clocks go back.
+    exact = lambda c: F.unix_micros(as_column(c)) if df.schema[c].dataType.typeName() == "timestamp" else as_column(c)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), exact(c).cast("string").alias("v")) for c in cols]))
     return df.select(pairs.alias("p")).select("p.k", "p.v")
 
 

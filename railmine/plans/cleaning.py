@@ -19,7 +19,7 @@ from railmine.functions import codes, text
 from railmine.functions.numbers import read_integer_code, read_number
 from railmine.operators import encode
 from railmine.operators.geo import checked_broadcast
-from railmine.session import stage_path
+from railmine.session import new_stage_path
 from railmine.sources.tables import current_reports, read_railroads, read_reports, versions
 
 KEYS = [presets.REPORT_KEY, presets.REVISION]
@@ -37,8 +37,8 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions with ``ptc_check``: 1 if the narrative mentions PTC (case-sensitive)."""
-    df = _versions(spark, data_dir, ["narrative"])
-    return df.select(*KEYS, text.contains_any("narrative").alias("ptc_check"))
+    flagged = read_reports(spark, data_dir).withColumn("ptc_check", text.contains_any("narrative"))
+    return versions(flagged, ["ptc_check"])
 
 
 def strip_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def prepared_features(reports: DataFrame) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the prepared stage table (overwritten on rerun) and return it read back."""
-    path = output or stage_path(spark, "prepared")
+    path = output or new_stage_path(spark, "prepared")
     prepared_features(read_reports(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -182,7 +182,7 @@ def cleaned(reports: DataFrame) -> DataFrame:
 
 def clean_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the cleaned stage table (overwritten on rerun) and return it read back."""
-    path = output or stage_path(spark, "cleaned")
+    path = output or new_stage_path(spark, "cleaned")
     cleaned(read_reports(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -16,7 +16,7 @@ from railmine import presets
 from railmine.functions.codes import remap_county
 from railmine.functions.numbers import read_integer_code
 from railmine.operators import geo
-from railmine.session import stage_path
+from railmine.session import new_stage_path
 from railmine.sources.tables import current_reports, read_county_points, read_reports, versions
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 def load_county_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the county lookup (one point per integer state and county code) and return it read back."""
-    path = output or stage_path(spark, "county_points")
+    path = output or new_stage_path(spark, "county_points")
     lookup = geo.county_points_lookup(read_county_points(spark, data_dir)).drop("geo_point")
     lookup.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -49,21 +49,27 @@ def _coded(df: DataFrame) -> DataFrame:
 def geocoded(reports: DataFrame, counties: DataFrame) -> DataFrame:
     """Current reports with integer codes: report_key, state_fips, county_fips (updated), latitude, longitude."""
     current = _coded(current_reports(reports, ["state_code", "county_code"]))
-    lookup = geo.county_points_lookup(counties)
-    joined = geo.attach_points(current.select(presets.REPORT_KEY, "state_fips", "county_fips"), lookup)
-    return joined.select(presets.REPORT_KEY, "state_fips", "county_fips", "latitude", "longitude")
+    return _located(current.select(presets.REPORT_KEY, "state_fips", "county_fips"), counties).drop("has_county")
+
+
+def _located(coded: DataFrame, counties: DataFrame) -> DataFrame:
+    """``coded`` with its county's point, and has_county, null where no county has the codes."""
+    lookup = geo.county_points_lookup(counties).withColumn("has_county", F.lit(True))
+    joined = geo.attach_points(coded, lookup, ("latitude", "longitude", "has_county"))
+    return joined.select(presets.REPORT_KEY, "state_fips", "county_fips", "latitude", "longitude", "has_county")
 
 
 def geocode_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the geocoded stage table, record how many reports found no county, and return the table."""
-    path = output or stage_path(spark, "geocoded")
-    geocoded(read_reports(spark, data_dir), read_county_points(spark, data_dir)).write.mode("overwrite").parquet(path)
+    path = output or new_stage_path(spark, "geocoded")
+    current = _coded(current_reports(read_reports(spark, data_dir), ["state_code", "county_code"]))
+    _located(current, read_county_points(spark, data_dir)).write.mode("overwrite").parquet(path)
     result = spark.read.parquet(path)
-    unmatched = result.where(F.col("latitude").isNull() & F.col("longitude").isNull())
+    unmatched = result.where(F.col("has_county").isNull())
     summary = unmatched.agg(F.count(F.lit(1)).alias("reports_without_county"))
     summary.write.mode("overwrite").parquet(path + "_unmatched")
     log.info("geocode: %s reports without a county match", spark.read.parquet(path + "_unmatched").first()[0])
-    return result
+    return result.drop("has_county")
 
 
 def county_centroid_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from railmine.functions.numbers import cap, read_number
 from railmine.operators import binning, impute, patterns
 from railmine.operators.columns import cast_to_int, drop_columns_containing, drop_named_columns
 from railmine.operators.reshape import wide_to_long as unpivot
-from railmine.session import stage_path
+from railmine.session import new_stage_path
 from railmine.sources.tables import current_reports, read_reports, versions
 
 KEYS = [presets.REPORT_KEY, presets.REVISION]
@@ -178,17 +178,8 @@ def mine_incident_rules(
 ) -> DataFrame:
     """From raw reports to the rules whose consequent is exactly ``[target]``, lift above 1.
 
-    With the default ``max_items`` of 2 the frequent itemsets that matter are the target and its
-    pairs, so they are counted directly (exactly the itemsets and rules FP-Growth would give);
-    larger ``max_items`` mine all itemsets with FP-Growth and filter its rules.
+    All frequent itemsets are mined; of their rules, those with at most ``max_items`` items are kept.
     """
-    if max_items <= 2:
-        baskets = incident_baskets(spark, data_dir).select("items").persist(StorageLevel.MEMORY_AND_DISK)
-        rules = patterns.rules_to_target(baskets, target, support, confidence) if max_items == 2 else None
-        if rules is None:
-            return spark.createDataFrame([], "antecedent array<string>, consequent array<string>, "
-                                             "confidence double, lift double, support double")
-        return rules.where(F.col("lift") > F.lit(1.0))
     model = fit_incident_model(spark, data_dir, support, confidence)
     rules = patterns.rules_for_consequent(patterns.association_rules(model), target, max_items, only_target=True)
     return rules.drop("rank")
@@ -207,7 +198,7 @@ def sorted_rules(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
 def rules_to_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every rule as a JSON record; saved as a JSON-lines folder (overwritten on rerun) and read back."""
     records = patterns.rules_to_records(association_rules(spark, data_dir))
-    path = output or stage_path(spark, "rule_records")
+    path = output or new_stage_path(spark, "rule_records")
     records.write.mode("overwrite").json(path)
     return spark.read.schema("antecedent_key string, consequent_key string, record string").json(path)
 

@@ -7,6 +7,7 @@ copies; jobs over "versions" count each (report_key, revision) once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railmine import presets
 from railmine.operators import columns as cols
@@ -89,8 +90,11 @@ def drop_columns_containing(spark: SparkSession, data_dir: str, marker: str = pr
 
 
 def sample_rows(spark: SparkSession, data_dir: str, fraction: float = 0.001, seed: int = 3) -> DataFrame:
-    """A reproducible Bernoulli sample of rows, decided by a hash of each row's values."""
-    return sampling.sample_rows(read_reports(spark, data_dir), fraction, seed).select(*KEYS)
+    """A reproducible Bernoulli sample of rows, decided by a hash of each version's key.
+
+    Only the key columns are read, and the sample doesn't depend on how the session writes times.
+    """
+    return sampling.sample_rows(read_reports(spark, data_dir).select(*KEYS), fraction, seed)
 
 
 def row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +103,11 @@ def row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` versions by report key and revision."""
+    """The first ``n`` versions by report key and revision, found by their keys before other columns are read."""
+    reports = read_reports(spark, data_dir)
+    first = reports.select(*KEYS).distinct().orderBy(*KEYS).limit(n)
     df = versions(
-        read_reports(spark, data_dir),
+        reports.join(F.broadcast(first), KEYS, "left_semi"),
         [presets.RECEIVED_AT, "date", "railroad_name", "narrative"],
     )
     return reshape.preview_rows(df, KEYS, n)

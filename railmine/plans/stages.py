@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railmine import presets
-from railmine.session import stage_path
+from railmine.session import new_stage_path
 from railmine.sources import csv
 from railmine.sources.tables import current_reports, read_reports
 
@@ -18,7 +18,7 @@ def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     Text keeps its surrounding spaces and line breaks, null and empty text stay apart, and
     timestamps are written in ISO 8601 with microseconds and offset.
     """
-    path = output or stage_path(spark, "csv_stage")
+    path = output or new_stage_path(spark, "csv_stage")
     stage = current_reports(read_reports(spark, data_dir), STAGE_COLUMNS).select(*STAGE_COLUMNS)
     csv.write_csv(stage, path)
     return csv.read_csv_typed(spark, path, stage.schema)

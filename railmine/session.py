@@ -10,6 +10,7 @@ setting is then required.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,11 @@ def stage_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "railmine", *parts])
 
 
+def new_stage_path(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run of a stage, so that runs over other data leave its table alone."""
+    return stage_path(spark, name, uuid.uuid4().hex)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder so retries do not recompute its lineage."""
     shared_root(df.sparkSession)

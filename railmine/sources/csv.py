@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A quoted empty field is read as this mark and then turned back into the empty string, because
@@ -70,8 +70,13 @@ def restore_empty(df: DataFrame) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read a headed CSV file or folder and infer each column's type from its values (one extra pass)."""
-    return restore_empty(_reader(spark, sep).option("inferSchema", "true").load(path))
+    """Read a headed CSV file or folder: columns whose values are all 32-bit integers are int, others text.
+
+    Finding the types takes one extra pass.
+    """
+    found = _reader(spark, sep).option("inferSchema", "true").load(path).schema
+    types = [StructField(f.name, f.dataType if isinstance(f.dataType, IntegerType) else StringType()) for f in found]
+    return restore_empty(_reader(spark, sep).schema(StructType(types)).load(path))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from railmine import presets
 from railmine.session import stage_path
 from railmine.sources.ingest import RESULT_COLUMNS, flag_invalid, known_states
-from railmine.sources.tables import REPORTS_SCHEMA, read_county_points
+from railmine.sources.tables import read_county_points, read_reports, REPORTS_SCHEMA, table_path
 
 
 def report_stream(
@@ -151,13 +151,16 @@ def ingest_reports_stream(spark: SparkSession, data_dir: str, output: str | None
     """Stream the report table of ``data_dir`` into the curated upsert log and return the current rows."""
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     out = output or stage_path(spark, "ingest_stream", tag)
+    # A table is one file or a folder of files; a stream reads folders, so a single file is picked by its name.
+    table = table_path(data_dir, "crossing_reports")
+    single = any(f.rstrip("/").endswith("/crossing_reports.parquet") for f in read_reports(spark, data_dir).inputFiles())
     run_ingest_stream(
         spark,
-        data_dir,
+        data_dir if single else table,
         read_county_points(spark, data_dir),
         out + "/tables",
         out + "/checkpoints",
-        glob="crossing_reports.parquet",
+        glob="crossing_reports.parquet" if single else None,
     )
     compact(spark, out + "/tables")
     return curated_view(spark, out + "/tables").select(*RESULT_COLUMNS)
