@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -33,7 +34,12 @@ SHARD, ISLANDS, POPULATION, EPOCHS, GENERATIONS = 4096, 2, 4, 2, 6
 #: Sequences filled to this share may be copied into other solutions.
 WELL_FILLED = 0.98
 #: How the byte-level vocabulary splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+#: Written in a text, this is one token, with the id after the last of the vocabulary.
+END_OF_TEXT = "<|endoftext|>"
+#: White space in Unicode, and a run of it too long for the splitting pattern unless it ends the text.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = re.compile(rf"(?<![{WHITE}])[{WHITE}]{{4096,}}(?=[{WHITE}][^{WHITE}])")
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -42,7 +48,14 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level encoding of a rank file: a base64 token and its id in each line."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = {END_OF_TEXT: len(ranks)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of ``text``, cut after very long white space, where a token ends in any case."""
+    cuts = [0, *(run.end() for run in LONG_RUN.finditer(text)), len(text)]
+    return [i for a, b in zip(cuts, cuts[1:]) for i in encoding.encode(text[a:b], allowed_special="all")]
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
@@ -59,7 +72,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> Data
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array(encoding.encode_ordinary(text.as_py() or "") + [CLOSING_ID], dtype="<u4")
+                ids = np.array(encode(encoding, text.as_py() or "") + [CLOSING_ID], dtype="<u4")
                 first = len(ids) % length or length
                 for k, start in enumerate([0, *range(first, len(ids), length)]):
                     part = ids[start : start + length] if k else ids[:first]

@@ -71,7 +71,6 @@ def test_packing_gives_back_every_document(spark):
     pieces = packing.token_pieces(documents(spark, texts), queries.tokenizer_file("byte_bpe_50k.tiktoken"), 64)
     rows = packing.pack(pieces, 64).collect()
     tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     of_doc, of_sequence = {}, {}
     for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
         of_doc.setdefault(r["doc_id"], []).append(r)
@@ -92,6 +91,13 @@ def test_packing_gives_back_every_document(spark):
     assert packing.pack(pieces.limit(0), 64).collect() == []
 
 
+def test_ids_of_very_long_white_space():
+    encoding = packing.load_encoding(queries.tokenizer_file("byte_bpe_50k.tiktoken"))
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
+    for text in ("\n" * 1_000_000, "a" + " \t" * 500_000 + " b" + " " * 4097 + "c<|endoftext|>" + " " * 5000 + "<|endoftext|>", " " * 4096 + "\x1c"):
+        assert packing.encode(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_revisits_against_a_search_through_all_records(spark):
     rng, at = random.Random(1), lambda h: datetime(2024, 1, 1 + h // 24, h % 24, 30)
     rows = []
