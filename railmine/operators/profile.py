@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railmine.functions.text import as_column, normalize_name
-from railmine.operators.ranking import ranks_within
+from railmine.operators.ranking import row_numbers
+from railmine.session import cut_lineage
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -102,17 +103,17 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Frequency of each non-null value: ``value``, ``count`` and ``rank`` (count descending, value ascending).
 
-    Counting runs map-side first, so a hot value is pre-aggregated before the shuffle. The rank is
-    computed in blocks of the count range, so a column with many distinct values is not ranked in
-    one task.
+    Counting runs map-side first, so a hot value is pre-aggregated before the shuffle. The counts are
+    sorted in ranges of (count, value) and numbered in that order, so many values with one count are
+    ranked in many tasks.
     """
     counts = (
         df.where(as_column(column).isNotNull())
         .groupBy(as_column(column).alias("value"))
         .agg(F.count(F.lit(1)).alias("count"))
-        .withColumn("_neg", -F.col("count"))
+        .orderBy(F.desc("count"), "value")
     )
-    ranked = ranks_within(counts, None, ["_neg", "value"], name="rank")
+    ranked = row_numbers(cut_lineage(counts), "rank")
     return ranked.select("value", "count", F.col("rank").cast("int").alias("rank"))
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from railmine.functions.text import as_column
 
+#: Rows that one task ranks, about.
+BLOCK_ROWS = 100_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -41,20 +43,20 @@ def ranks_within(
     df: DataFrame,
     group: str | None,
     order: Sequence[str],
-    blocks: int = 64,
     name: str = "rank",
 ) -> DataFrame:
-    """Rank rows 1..n within ``group`` by ``order`` (ties broken arbitrarily), spread over ``blocks`` per group.
+    """Rank rows 1..n within ``group`` by ``order`` (ties broken arbitrarily), in blocks of about ``BLOCK_ROWS`` rows.
 
     The first order column must be numeric and roughly uniform (a hash works well): it decides the
     block by range. Block counts are a small table of ``groups x blocks`` rows; their running totals
     are joined back as a broadcast and ``row_number`` runs within (group, block) only.
     """
     first = as_column(order[0])
-    lo_hi = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi")).first()
+    lo_hi = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi"), F.count(F.lit(1)).alias("rows")).first()
     lo, hi = lo_hi["lo"], lo_hi["hi"]
     if lo is None:
         return df.withColumn(name, F.lit(None).cast("bigint"))
+    blocks = lo_hi["rows"] // BLOCK_ROWS + 1
     width = max((float(hi) - float(lo)) / blocks, 1e-300)
     block = F.least(F.floor((first.cast("double") - F.lit(float(lo))) / F.lit(width)), F.lit(blocks - 1))
     keyed = df.withColumn("_block", block.cast("int"))

@@ -5,10 +5,10 @@ The pipeline goes from the raw delivered rows to rules about one target item:
 1. current reports (highest revision per report key);
 2. drop identifier and sparse columns, and the pre-coded duplicates of other columns;
 3. read the 18 measures as integers and impute them (truncated mean for six, mode for twelve),
-   and impute the 56 categories with their most frequent text;
+   and, where rules use them, impute the 56 categories with their most frequent text;
 4. cut every measure into at most ten equal-frequency buckets and label them;
-5. one basket of ``<measure>_<label>`` items per report (categories are imputed but not itemised;
-   :func:`build_baskets` itemises category values);
+5. one basket of ``<measure>_<label>`` items per report (:func:`mine_attribute_rules` adds the
+   ``<category>_<value>`` items);
 6. FP-Growth, association rules, and the rules that predict the target.
 
 Every job function here takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet tables,
@@ -17,7 +17,6 @@ and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from railmine.functions.numbers import cap, read_number
 from railmine.operators import binning, impute, patterns
 from railmine.operators.columns import cast_to_int, drop_columns_containing, drop_named_columns
 from railmine.operators.reshape import wide_to_long as unpivot
-from railmine.session import new_stage_path
+from railmine.session import cut_lineage, new_stage_path
 from railmine.sources.tables import current_reports, read_reports, versions
 
 KEYS = [presets.REPORT_KEY, presets.REVISION]
@@ -63,7 +62,7 @@ def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact decile bucket of every (version, measure); measures are not imputed."""
-    df = _measure_versions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    df = cut_lineage(_measure_versions(spark, data_dir))
     cuts = binning.fit_exact_cuts(df, presets.MEASURES)
     return binning.buckets_long(df, KEYS, cuts)
 
@@ -73,41 +72,39 @@ def quantile_bins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return binning.approx_cut_table(_measure_versions(spark, data_dir), presets.MEASURES, 10, 0.001)
 
 
-def impute_reports(reports: DataFrame) -> DataFrame:
+def impute_reports(reports: DataFrame, categories=tuple(presets.CATEGORIES)) -> DataFrame:
     """Current reports prepared for mining: identifiers dropped, measures read and imputed, categories imputed.
 
     The report key is kept as the row identity. Fill values are fitted on the current reports. Only
     the measure and category columns are carried through the shuffle that picks the current rows;
     the drop lists then remove whatever identifier or pre-coded columns remain.
     """
-    wanted = [c for c in reports.columns if c in set(presets.MEASURES) | set(presets.CATEGORIES)]
+    wanted = [c for c in reports.columns if c in set(presets.MEASURES) | set(categories)]
     current = current_reports(reports, wanted)
     trimmed = drop_named_columns(current, [c for c in presets.MINING_DROP_COLUMNS if c != presets.REPORT_KEY])
     trimmed = drop_columns_containing(trimmed, presets.CODED_COLUMN_MARKER)
-    typed = cast_to_int(trimmed, presets.MEASURES).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = cut_lineage(cast_to_int(trimmed, presets.MEASURES))
     fills = impute.fit_truncated_mean(typed, presets.MEAN_MEASURES)
     modes = impute.fit_mode(typed, [c for c in presets.MODE_MEASURES if c not in presets.MEAN_MEASURES])
-    categories = [c for c in presets.CATEGORIES if c in typed.columns]
     fills.update(modes)
-    fills.update(impute.fit_mode(typed, categories))
+    fills.update(impute.fit_mode(typed, [c for c in categories if c in typed.columns]))
     return impute.apply_fills(typed, fills)
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current reports with each measure replaced by its bucket label."""
-    imputed = impute_reports(read_reports(spark, data_dir)).select(presets.REPORT_KEY, *presets.MEASURES)
-    imputed = imputed.persist(StorageLevel.MEMORY_AND_DISK)
+def _labelled(spark: SparkSession, data_dir: str, categories=()) -> DataFrame:
+    """Current reports with each measure replaced by its bucket label, beside the imputed ``categories``."""
+    imputed = impute_reports(read_reports(spark, data_dir), categories)
     cuts = binning.fit_exact_cuts(imputed, presets.MEASURES)
     return imputed.select(
         presets.REPORT_KEY,
         *[bucket_label(binning.bucket_of(c, cuts[c])).alias(c) for c in presets.MEASURES],
+        *categories,
     )
 
 
 def discretize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (current report, measure): the decile bucket of the imputed measure and its label."""
-    imputed = impute_reports(read_reports(spark, data_dir)).select(presets.REPORT_KEY, *presets.MEASURES)
-    imputed = imputed.persist(StorageLevel.MEMORY_AND_DISK)
+    imputed = impute_reports(read_reports(spark, data_dir), ())
     cuts = binning.fit_exact_cuts(imputed, presets.MEASURES)
     long = binning.buckets_long(imputed, [presets.REPORT_KEY], cuts)
     return long.withColumn("label", bucket_label("bucket"))
@@ -119,9 +116,12 @@ def item_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.select(presets.REPORT_KEY, "measure", item_token(F.col("measure"), "label").alias("item"))
 
 
-def incident_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One basket of measure-bucket items per current report, built in place from the wide row."""
-    return patterns.baskets_from_labels(_labelled(spark, data_dir), [presets.REPORT_KEY], presets.MEASURES)
+def incident_baskets(spark: SparkSession, data_dir: str, categories=()) -> DataFrame:
+    """One basket of measure-bucket items per current report, built in place from the wide row.
+
+    ``categories`` are imputed with the measures; they give no items.
+    """
+    return patterns.baskets_from_labels(_labelled(spark, data_dir, categories), [presets.REPORT_KEY], presets.MEASURES)
 
 
 def build_baskets(spark: SparkSession, data_dir: str, columns=tuple(presets.BASKET_COLUMNS)) -> DataFrame:
@@ -135,9 +135,10 @@ def fit_incident_model(
     data_dir: str,
     support: float = presets.MIN_SUPPORT,
     confidence: float = presets.MIN_CONFIDENCE,
+    categories=(),
 ):
-    """FP-Growth fitted on the incident baskets (cached, since the fit scans them several times)."""
-    baskets = incident_baskets(spark, data_dir).select("items").persist(StorageLevel.MEMORY_AND_DISK)
+    """FP-Growth fitted on the incident baskets (written first, since the fit scans them several times)."""
+    baskets = cut_lineage(incident_baskets(spark, data_dir, categories).select("items"))
     return patterns.fit_fpgrowth(baskets, support, confidence)
 
 
@@ -162,7 +163,7 @@ def rules_for_consequent(
     Consequents hold one item, so for ``max_items`` 2 these are the counted target rules.
     """
     if max_items == 2:
-        baskets = incident_baskets(spark, data_dir).select("items").persist(StorageLevel.MEMORY_AND_DISK)
+        baskets = cut_lineage(incident_baskets(spark, data_dir).select("items"))
         rules = patterns.rules_to_target(baskets, target, presets.MIN_SUPPORT, presets.MIN_CONFIDENCE)
         return patterns.rules_for_consequent(rules, target, max_items)
     return patterns.rules_for_consequent(association_rules(spark, data_dir), target, max_items)
@@ -180,11 +181,31 @@ def mine_incident_rules(
 
     All frequent itemsets are mined; of their rules, those with at most ``max_items`` items are kept.
     """
-    model = fit_incident_model(spark, data_dir, support, confidence)
+    model = fit_incident_model(spark, data_dir, support, confidence, presets.CATEGORIES)
     rules = patterns.rules_for_consequent(patterns.association_rules(model), target, max_items, only_target=True)
     return rules.drop("rank")
 
 
+def mine_attribute_rules(
+    spark: SparkSession,
+    data_dir: str,
+    target_column: str = "total_injured_form_55a",
+    max_items: int = presets.MAX_ITEMS,
+    support: float = presets.MIN_SUPPORT,
+    confidence: float = presets.MIN_CONFIDENCE,
+    max_item_share: float = 1.0,
+) -> DataFrame:
+    """Which attributes go with each level of ``target_column``: rules over categories and measures together.
+
+    Items that more than ``max_item_share`` of the reports have are ignored: most categories have one value
+    that nearly every report shares.
+    """
+    labelled = _labelled(spark, data_dir, presets.CATEGORIES)
+    target = item_token(target_column, F.col(target_column).cast("string")).alias("target")
+    baskets = patterns.baskets_from_columns(labelled, [target], [*presets.MEASURES, *presets.CATEGORIES])
+    return patterns.rules_to_own_target(cut_lineage(baskets), support, confidence, max_items, max_item_share)
+
+
 def top_itemsets(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """The ``n`` most frequent itemsets of the incident baskets."""
     return patterns.top_itemsets(frequent_itemsets(spark, data_dir), n)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
+from railmine import presets
 from railmine.operators import patterns
 from railmine.plans import mining
 
@@ -88,3 +92,35 @@ def test_counted_target_rules_equal_mined_rules(spark, small):
             return sorted((tuple(r[0]), tuple(r[1]), round(r[2], 9), round(r[3], 9), round(r[4], 9)) for r in rows)
 
         assert key(mined) == key(counted)
+
+
+def test_attribute_rules_match_brute_force(spark):
+    rng = random.Random(3)
+    rows = [([f"a_{rng.choice('xy')}", f"b_{rng.choice('xyz')}", "c_1"], f"t_{rng.choice('pq')}") for _ in range(80)] + [([], None)] * 3
+    rows = [(sorted(items + [t] * (t is not None)), t) for items, t in rows]
+    rows += [(["a_x", "b_x", "c_1", "t_p"], "t_p")] * 17
+    baskets = spark.createDataFrame(rows, "items array<string>, target string")
+    for max_items, most in ((2, 1.0), (3, 1.0), (3, 0.9)):
+        n = Counter(s for items, _ in rows for k in range(1, max_items + 1) for s in combinations(items, k))
+        use = {s[0] for s in n if len(s) == 1 and 10 * n[s] >= len(rows) and n[s] <= most * len(rows)}
+        expected = {}
+        for x in n:
+            for y in ("t_p", "t_q"):
+                both = n.get(tuple(sorted({*x, y})), 0)
+                if len(x) < max_items and y not in x and {*x, y} <= use and 10 * both >= max(len(rows), n[x]) and both * len(rows) > n[x] * n[y,]:
+                    expected[x, y] = (both / n[x], both / n[x] / (n[y,] / len(rows)), both / len(rows))
+        got = patterns.rules_to_own_target(baskets, 0.1, 0.1, max_items, most).collect()
+        assert expected and len(got) == len(expected)
+        for r in got:
+            assert tuple(r)[2:] == pytest.approx(expected[tuple(r["antecedent"]), r["consequent"][0]])
+    assert patterns.rules_to_own_target(baskets.limit(0), 0.1, 0.1).collect() == []
+
+
+def test_attribute_rules_mix_categories_and_measures(spark, small):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = cached().size()
+    rules = mining.mine_attribute_rules(spark, small).collect()
+    sides = {r["antecedent"][0].rsplit("_", 1)[0] for r in rules}
+    assert sides & set(presets.CATEGORIES) and sides & set(presets.MEASURES)
+    assert all(r["lift"] > 1 and r["consequent"][0].startswith("total_injured_form_55a_") for r in rules)
+    assert cached().size() == before
