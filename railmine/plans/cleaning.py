@@ -171,12 +171,16 @@ def select_feature_set(spark: SparkSession, data_dir: str, preset: str = "reduce
 
 
 def cleaned(reports: DataFrame) -> DataFrame:
-    """Current reports as report_key, the nine name keys and ``ptc_check``."""
-    current = current_reports(reports, presets.NAMES + ["narrative"])
+    """Current reports as report_key, the nine name keys and ``ptc_check``.
+
+    Narratives are searched where they are read, so only the flag is shuffled.
+    """
+    flagged = reports.withColumn("ptc_check", text.contains_any("narrative"))
+    current = current_reports(flagged, [*presets.NAMES, "ptc_check"])
     return current.select(
         presets.REPORT_KEY,
         *[text.normalize_name(c).alias(c) for c in presets.NAMES],
-        text.contains_any("narrative").alias("ptc_check"),
+        "ptc_check",
     )
 
 
