@@ -24,7 +24,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and all documents without words."""
+    """The document with the smallest id of each group of near copies, and all documents without words.
+
+    Rows without an id stay, and so do all rows of a document that is kept.
+    """
     copies = cut_lineage(jaccard.linked_components(docs).where("doc_id != component_id").select("doc_id"))
     if copies.count() <= jaccard.BROADCAST_IDS:
         copies = F.broadcast(copies)

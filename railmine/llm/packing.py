@@ -96,11 +96,10 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     small = pieces.where(F.col("length") < length)
     shards = small.count() // SHARD + 1
-    names = small.columns
-    shard = F.pmod(F.xxhash64(*names), F.lit(shards))
-    dealt = cut_lineage(
-        small.groupBy(shard.alias("shard")).agg(F.sort_array(F.collect_list(F.struct("length", F.struct(*names).alias("row")))).alias("rows"))
-    )
+    # Dealt by place, not by value, so that repeated rows spread over all shards.
+    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)).alias("shard")
+    items = small.select(shard, F.struct("length", F.struct(*small.columns).alias("row")).alias("item"))
+    dealt = cut_lineage(items.groupBy("shard").agg(F.sort_array(F.collect_list("item")).alias("rows")))
     island = F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island")
     state = dealt.select("shard", island, F.col("rows.length").alias("lengths"), F.expr("cast(array() as array<array<int>>)").alias("solutions"))
     state = state.repartition(ISLANDS * shards, "shard", "island")

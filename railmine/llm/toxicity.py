@@ -74,16 +74,16 @@ class ToxicityModel:
             self._automaton.make_automaton()
         text = fold(text)
         best: dict[int, float] = {}
-        harmless: list[tuple[int, int]] = []
+        harmless: set[int] = set()
         for end, (length, weight) in self._automaton.iter(text):
             start = end + 1 - length
             if start and text[start - 1].isalnum():
                 continue
             if weight is None:
-                harmless.append((start, end))
+                harmless.update(range(start, end + 1))
             else:
                 best[start] = max(weight, best.get(start, 0.0))
-        total = sum(w for at, w in best.items() if not any(a <= at <= b for a, b in harmless))
+        total = sum(w for at, w in best.items() if at not in harmless)
         return total / (len(text) + 20)
 
     def score(self, text: str | None) -> float:

@@ -91,6 +91,14 @@ def test_packing_gives_back_every_document(spark):
     assert packing.pack(pieces.limit(0), 64).collect() == []
 
 
+def test_repeated_pieces_are_packed_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD", 50)
+    pieces = spark.createDataFrame([(7, 0, 0, 30, 1)] * 400 + [(8, 0, 0, 64, 1)], packing.PIECES).repartition(3)
+    sequences = packing.pack(pieces, 64).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.count("*").alias("rows")).collect()
+    assert sum(r["rows"] for r in sequences) == 401 and max(r["n"] for r in sequences) == 64
+    assert len({r["sequence_id"] >> 32 for r in sequences if r["sequence_id"] >= 0}) > 4
+
+
 def test_ids_of_very_long_white_space():
     encoding = packing.load_encoding(queries.tokenizer_file("byte_bpe_50k.tiktoken"))
     tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
@@ -135,6 +143,7 @@ def test_folding_boundaries_and_exceptions():
     model = toxicity.ToxicityModel({"idiot": 5.0, "trash": 5.0}, slope=2.0, intercept=8.0)
     assert model.density("You 1D10T!") == model.density("You іdіоt!") == model.density("You idiot!") > 0
     assert model.density("the trash can") == model.density("a superidiot") == model.density(None) == model.density("") == 0
+    assert model.density("trash can, trash") > 0 == model.density("trash can " * 100_000)
     assert model.score("idiot") > 0.5 > model.score("")
 
 
