@@ -11,5 +11,5 @@
   node table and the four-way model comparison.
 * ``weather``: z-scores, k-means with restarts, centres in original units and the silhouette.
 * ``stages``: stages saved as CSV and read back unchanged.
-* ``oracles``: DuckDB SQL that states exactly what many of these jobs return, used by the tests.
+* Modules end with the DuckDB SQL that states exactly what many of their jobs return, used by the tests.
 """

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmine import presets
+from railmine import presets, reference_sql
 from railmine.functions import codes, text
 from railmine.functions.numbers import read_integer_code, read_number
 from railmine.operators import encode
@@ -209,3 +209,110 @@ def railroad_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("name_key").isNotNull())
     matched = keys.join(checked_broadcast(railroads, 1_000_000), "name_key", "left")
     return matched.select("name_key", "railroad_code", "reports")
+
+
+# Reference SQL of the queries above, by name.
+
+KEYWORD_FLAG_SQL = f"""
+SELECT report_key, revision,
+       CASE WHEN contains(narrative, 'PTC') OR contains(narrative, 'ptc') THEN 1 ELSE 0 END AS ptc_check
+FROM {reference_sql.VERSIONS}
+"""
+
+UNIFY_CODES_SQL = f"""
+SELECT report_key, revision,
+  CASE WHEN crossing_warning_location_code IS NULL OR trim(crossing_warning_location_code) IN ('0', 'N')
+            OR {reference_sql.code('crossing_warning_location_code')} = 0 THEN 4
+       ELSE {reference_sql.code('crossing_warning_location_code')} END AS warning_location
+FROM {reference_sql.VERSIONS}
+"""
+
+FILL_CONSTANT_SQL = f"""
+SELECT report_key, revision, coalesce(crossing_illuminated, 'Unknown') AS crossing_illuminated,
+       coalesce(warning_connected_to_signal, 'Unknown') AS warning_connected_to_signal,
+       CASE WHEN crossing_warning_expanded_code_12 IS NULL THEN 11
+            ELSE {reference_sql.code('crossing_warning_expanded_code_12')} END AS warning_code
+FROM {reference_sql.VERSIONS}
+"""
+
+SENTINEL_TO_NULL_SQL = f"""
+SELECT report_key, revision,
+       CASE WHEN {reference_sql.code('view_obstruction_code')} = 9 THEN NULL ELSE {reference_sql.code('view_obstruction_code')} END
+         AS view_obstruction_code
+FROM {reference_sql.VERSIONS}
+"""
+
+REMAP_COUNTY_CODES_SQL = f"""
+SELECT report_key, revision, s AS state_fips, c AS county_fips, {reference_sql.COUNTY_REMAPPED} AS county_updated
+FROM (SELECT report_key, revision, {reference_sql.code('state_code')} AS s, {reference_sql.code('county_code')} AS c FROM {reference_sql.VERSIONS})
+"""
+
+ONE_HOT_LABELED_SQL = (
+    f"SELECT report_key, revision, "
+    + ", ".join(
+        f"CASE WHEN {reference_sql.code('view_obstruction_code')} = {k} THEN 1 ELSE 0 END AS obstruction_{k}" for k in range(1, 9)
+    )
+    + f", CASE WHEN view_obstruction_code IS NULL OR {reference_sql.code('view_obstruction_code')} = 9 THEN 1 ELSE 0 END"
+    + f" AS obstruction_unknown FROM {reference_sql.VERSIONS}"
+)
+
+NORMALIZE_TEXT_SQL = (
+    "SELECT report_key, revision, "
+    + ", ".join(f"{reference_sql.name_key(c)} AS {c}" for c in presets.NAMES)
+    + f" FROM {reference_sql.VERSIONS}"
+)
+
+CLEAN_INCIDENTS_SQL = (
+    "SELECT report_key, "
+    + ", ".join(f"{reference_sql.name_key(c)} AS {c}" for c in presets.NAMES)
+    + ", CASE WHEN contains(narrative, 'PTC') OR contains(narrative, 'ptc') THEN 1 ELSE 0 END AS ptc_check"
+    + f" FROM {reference_sql.CURRENT}"
+)
+
+RAILROAD_NAME_MATCH_SQL = f"""
+WITH k AS (SELECT {reference_sql.name_key('railroad_name')} AS name_key, count(*) AS reports FROM crossing_reports
+           WHERE railroad_name IS NOT NULL GROUP BY 1),
+r AS (SELECT {reference_sql.name_key('railroad_name')} AS name_key, railroad_code FROM railroads)
+SELECT k.name_key, r.railroad_code, k.reports::BIGINT AS reports FROM k LEFT JOIN r USING (name_key)
+"""
+
+
+def _flag_sql(cond: str) -> str:
+    return f"CASE WHEN {cond} THEN 1 ELSE 0 END"
+
+
+_WARNING_SIDE_SQL = (
+    "CASE WHEN crossing_warning_location_code IS NULL OR trim(crossing_warning_location_code) IN ('0', 'N') "
+    f"OR {reference_sql.code('crossing_warning_location_code')} = 0 THEN 4 ELSE {reference_sql.code('crossing_warning_location_code')} END"
+)
+
+_WARNING_CODE_SQL = f"CASE WHEN crossing_warning_expanded_code_12 IS NULL THEN 11 ELSE {reference_sql.code('crossing_warning_expanded_code_12')} END"
+
+_INDICATOR_SQL = {
+    **{f"obstruction_{k}": _flag_sql(f"{reference_sql.code('view_obstruction_code')} = {k}") for k in range(1, 9)},
+    "obstruction_unknown": _flag_sql(f"view_obstruction_code IS NULL OR {reference_sql.code('view_obstruction_code')} = 9"),
+    **{
+        f"illuminated_{n}": _flag_sql(f"coalesce(crossing_illuminated, 'Unknown') = '{v}'")
+        for n, v in (("yes", "Yes"), ("no", "No"), ("unknown", "Unknown"))
+    },
+    **{f"warning_side_{k}": _flag_sql(f"({_WARNING_SIDE_SQL}) = {k}") for k in range(1, 5)},
+    **{
+        f"signal_connected_{n}": _flag_sql(f"coalesce(warning_connected_to_signal, 'Unknown') = '{v}'")
+        for n, v in (("yes", "Yes"), ("no", "No"), ("unknown", "Unknown"))
+    },
+    "public": _flag_sql("trim(public_private_code) = 'Y'"),
+    "private": _flag_sql("trim(public_private_code) = 'N'"),
+    **{f"warning_{k}": _flag_sql(f"({_WARNING_CODE_SQL}) = {k}") for k in range(1, 13)},
+}
+
+PREPARE_FEATURES_SQL = (
+    f"SELECT report_key, {reference_sql.num('train_speed')} AS train_speed, {reference_sql.num('total_injured_form_55a')} AS injured, "
+    + ", ".join(f"{_INDICATOR_SQL[n]} AS {n}" for n in presets.INDICATORS)
+    + f" FROM {reference_sql.CURRENT}"
+)
+
+SELECT_FEATURE_SET_SQL = (
+    "SELECT report_key, "
+    + ", ".join(presets.FEATURES_REDUCED_TREE)
+    + f", injured AS label FROM ({PREPARE_FEATURES_SQL})"
+)

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmine import presets
+from railmine import presets, reference_sql
 from railmine.functions.codes import remap_county
 from railmine.functions.numbers import read_integer_code
 from railmine.operators import geo
@@ -82,3 +82,43 @@ def county_centroid_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = geo.county_points_lookup(read_county_points(spark, data_dir))
     joined = geo.attach_points(pairs, lookup, columns=("geo_point",))
     return joined.select("state_fips", "county_fips", "geo_point", "reports")
+
+
+# Reference SQL of the queries above, by name.
+
+SPLIT_GEO_POINT_SQL = """
+SELECT geoid,
+  CASE WHEN strpos(geo_point, ',') > 0 THEN TRY_CAST(trim(split_part(geo_point, ',', 1)) AS DOUBLE) END AS latitude,
+  CASE WHEN strpos(geo_point, ',') > 0 THEN TRY_CAST(trim(substr(geo_point, strpos(geo_point, ',') + 1)) AS DOUBLE) END
+    AS longitude
+FROM (SELECT * FROM county_points QUALIFY row_number() OVER (PARTITION BY geoid) = 1)
+"""
+
+_COUNTY_LOOKUP_SQL = f"""
+(SELECT {reference_sql.code('statefp')} AS state_fips, {reference_sql.code('countyfp')} AS county_fips, geoid, geo_point, county_name, state_name,
+  CASE WHEN strpos(geo_point, ',') > 0 THEN TRY_CAST(trim(split_part(geo_point, ',', 1)) AS DOUBLE) END AS latitude,
+  CASE WHEN strpos(geo_point, ',') > 0 THEN TRY_CAST(trim(substr(geo_point, strpos(geo_point, ',') + 1)) AS DOUBLE) END
+    AS longitude
+ FROM county_points
+ WHERE {reference_sql.code('statefp')} IS NOT NULL AND {reference_sql.code('countyfp')} IS NOT NULL
+ QUALIFY row_number() OVER (PARTITION BY {reference_sql.code('statefp')}, {reference_sql.code('countyfp')} ORDER BY geoid COLLATE "C") = 1)
+"""
+
+LOAD_COUNTY_POINTS_SQL = f"SELECT state_fips, county_fips, latitude, longitude, county_name, state_name FROM {_COUNTY_LOOKUP_SQL}"
+
+COUNTY_CENTROID_LOOKUP_SQL = f"""
+WITH v AS (SELECT s AS state_fips, {reference_sql.COUNTY_REMAPPED} AS county_fips
+           FROM (SELECT {reference_sql.code('state_code')} AS s, {reference_sql.code('county_code')} AS c FROM {reference_sql.VERSIONS})
+           WHERE s IS NOT NULL AND c IS NOT NULL)
+SELECT v.state_fips, v.county_fips, any_value(l.geo_point) AS geo_point, count(*)::BIGINT AS reports
+FROM v LEFT JOIN {_COUNTY_LOOKUP_SQL} l USING (state_fips, county_fips)
+GROUP BY v.state_fips, v.county_fips
+"""
+
+GEOCODE_INCIDENTS_SQL = f"""
+WITH v AS (SELECT report_key, s AS state_fips, {reference_sql.COUNTY_REMAPPED} AS county_fips
+           FROM (SELECT report_key, {reference_sql.code('state_code')} AS s, {reference_sql.code('county_code')} AS c FROM {reference_sql.CURRENT})
+           WHERE s IS NOT NULL AND c IS NOT NULL)
+SELECT v.report_key, v.state_fips, v.county_fips, l.latitude, l.longitude
+FROM v LEFT JOIN {_COUNTY_LOOKUP_SQL} l USING (state_fips, county_fips)
+"""

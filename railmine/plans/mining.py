@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmine import presets
+from railmine import presets, reference_sql
 from railmine.functions.codes import bucket_label, item_token
 from railmine.functions.numbers import cap, read_number
 from railmine.operators import binning, impute, patterns
@@ -229,3 +229,77 @@ def cap_label(spark: SparkSession, data_dir: str) -> DataFrame:
     df = versions(read_reports(spark, data_dir), ["total_injured_form_55a"])
     injured = read_number("total_injured_form_55a")
     return df.select(*KEYS, injured.alias("injured"), cap(injured, presets.TOP_INJURY_CLASS).alias("injured_class"))
+
+
+# Reference SQL of the queries above, by name.
+
+CAP_LABEL_SQL = f"""
+SELECT report_key, revision, {reference_sql.num('total_injured_form_55a')} AS injured,
+       CASE WHEN {reference_sql.num('total_injured_form_55a')} > 3 THEN 3 ELSE {reference_sql.num('total_injured_form_55a')} END AS injured_class
+FROM {reference_sql.VERSIONS}
+"""
+
+IMPUTE_MEAN_SQL = (
+    "WITH v AS (SELECT report_key, revision, "
+    + ", ".join(f"{reference_sql.num(c)} AS {c}" for c in presets.MEAN_MEASURES)
+    + f" FROM {reference_sql.VERSIONS}), m AS (SELECT "
+    + ", ".join(f"trunc(avg({c}))::INTEGER AS {c}" for c in presets.MEAN_MEASURES)
+    + " FROM v) SELECT report_key, revision, "
+    + ", ".join(f"coalesce(v.{c}, m.{c}) AS {c}" for c in presets.MEAN_MEASURES)
+    + " FROM v, m"
+)
+
+IMPUTE_MODE_NUMERIC_SQL = (
+    "WITH v AS (SELECT report_key, revision, "
+    + ", ".join(f"{reference_sql.num(c)} AS {c}" for c in presets.MODE_MEASURES)
+    + f" FROM {reference_sql.VERSIONS}), m AS (SELECT "
+    + ", ".join(
+        f"(SELECT {c} FROM v WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS {c}"
+        for c in presets.MODE_MEASURES
+    )
+    + ") SELECT report_key, revision, "
+    + ", ".join(f"coalesce(v.{c}, m.{c}) AS {c}" for c in presets.MODE_MEASURES)
+    + " FROM v, m"
+)
+
+WIDE_TO_LONG_SQL = (
+    "SELECT report_key, revision, feature, value FROM (SELECT report_key, revision, "
+    + ", ".join(f"{reference_sql.num(c)} AS {c}" for c in presets.MEASURES)
+    + f" FROM {reference_sql.VERSIONS}) UNPIVOT INCLUDE NULLS (value FOR feature IN ("
+    + ", ".join(presets.MEASURES)
+    + "))"
+)
+
+QUANTILE_BINS_SQL = (
+    "WITH v AS (SELECT report_key, revision, "
+    + ", ".join(f"{reference_sql.num(c)} AS {c}" for c in presets.MEASURES)
+    + f" FROM {reference_sql.VERSIONS}), "
+    + "long AS (SELECT report_key, revision, measure, value FROM v UNPIVOT INCLUDE NULLS (value FOR measure IN ("
+    + ", ".join(presets.MEASURES)
+    + "))), "
+    + "counts AS (SELECT measure, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY measure, value), "
+    + "cum AS (SELECT measure, value, sum(n) OVER (PARTITION BY measure ORDER BY value) AS c, "
+    + "sum(n) OVER (PARTITION BY measure) AS total FROM counts), "
+    + "cuts AS (SELECT DISTINCT measure, (SELECT min(value) FROM cum c2 WHERE c2.measure = cum.measure "
+    + "AND c2.c * 10 >= i * c2.total) AS cut FROM cum, range(1, 10) r(i)) "
+    + "SELECT report_key, revision, long.measure, CASE WHEN value IS NULL THEN NULL ELSE "
+    + "(SELECT count(*) FROM cuts WHERE cuts.measure = long.measure AND cuts.cut <= long.value)::INTEGER END AS bucket "
+    + "FROM long"
+)
+
+IMPUTE_MOST_FREQUENT_SQL = (
+    f"WITH v AS {reference_sql.VERSIONS}, m AS (SELECT "
+    + ", ".join(
+        f'(SELECT {c} FROM v WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} COLLATE "C" LIMIT 1) AS {c}'
+        for c in presets.CATEGORIES
+    )
+    + ") SELECT report_key, revision, "
+    + ", ".join(f"coalesce(v.{c}, m.{c}) AS {c}" for c in presets.CATEGORIES)
+    + " FROM v, m"
+)
+
+BUILD_BASKETS_SQL = (
+    "SELECT report_key, revision, list_sort(list_distinct(list_filter(["
+    + ", ".join(f"'{c}_' || {c}" for c in presets.BASKET_COLUMNS)
+    + f"], lambda x: x IS NOT NULL))) AS items FROM {reference_sql.VERSIONS}"
+)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmine import presets
+from railmine import presets, reference_sql
 from railmine.operators import columns as cols
 from railmine.operators import profile, ranking, reshape, sampling
 from railmine.sources.tables import read_reports, versions
@@ -111,3 +111,93 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
         [presets.RECEIVED_AT, "date", "railroad_name", "narrative"],
     )
     return reshape.preview_rows(df, KEYS, n)
+
+
+# Reference SQL of the queries above, by name.
+
+TABLE_SHAPE_SQL = (
+    "SELECT count(*)::BIGINT AS rows, "
+    "(SELECT count(*) FROM (DESCRIBE crossing_reports))::INTEGER AS columns FROM crossing_reports"
+)
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (count(*) - count({c}))::BIGINT AS nulls FROM crossing_reports"
+    for c in reference_sql.REPORT_COLUMNS
+)
+
+_TEXT_COLUMNS = set(presets.REPORT_TEXT_COLUMNS) | {presets.REPORT_KEY}
+
+MISSING_COUNTS_SQL = " UNION ALL ".join(
+    (
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {c} = '')::BIGINT AS missing "
+        if c in _TEXT_COLUMNS
+        else f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS missing "
+    )
+    + "FROM crossing_reports"
+    for c in reference_sql.REPORT_COLUMNS
+)
+
+VALUE_COUNTS_SQL = """
+SELECT state_code AS value, count(*)::BIGINT AS count,
+       (row_number() OVER (ORDER BY count(*) DESC, state_code COLLATE "C" ASC))::INTEGER AS rank
+FROM crossing_reports WHERE state_code IS NOT NULL GROUP BY state_code
+"""
+
+DISTINCT_VALUES_SQL = "SELECT DISTINCT highway_user AS value FROM crossing_reports"
+
+CAST_TO_INT_SQL = (
+    "SELECT report_key, revision, "
+    + ", ".join(f"{reference_sql.num(c)} AS {c}" for c in presets.MEASURES)
+    + " FROM crossing_reports"
+)
+
+DROP_NULL_ROWS_SQL = """
+SELECT report_key, revision, temperature, weather_condition_code FROM crossing_reports
+WHERE temperature IS NOT NULL AND temperature <> '' AND weather_condition_code IS NOT NULL AND weather_condition_code <> ''
+"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT report_key, revision, received_at, date, railroad_name, narrative FROM {reference_sql.VERSIONS}
+ORDER BY report_key COLLATE "C", revision LIMIT 5
+"""
+
+DISTINCT_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c})::BIGINT AS before, count(DISTINCT {reference_sql.name_key(c)})::BIGINT AS after "
+    "FROM crossing_reports"
+    for c in presets.NAMES
+)
+
+
+def _type_name(c: str) -> str:
+    return {presets.REVISION: "int", presets.RECEIVED_AT: "timestamp"}.get(c, "string")
+
+
+PROFILE_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{_type_name(c)}' AS data_type, count(*)::BIGINT AS rows, "
+    f"(count(*) - count({c}))::BIGINT AS nulls, "
+    + (
+        f"count(*) FILTER (WHERE {c} IS NULL OR {c} = '')::BIGINT AS missing, "
+        if c in _TEXT_COLUMNS
+        else f"(count(*) - count({c}))::BIGINT AS missing, "
+    )
+    + f"count(DISTINCT {c})::BIGINT AS distinct_values FROM crossing_reports"
+    for c in reference_sql.REPORT_COLUMNS
+)
+
+SELECT_BY_PREFIX_SQL = (
+    "SELECT "
+    + ", ".join(c for c in presets.REPORT_TEXT_COLUMNS if c.startswith("maintenance_"))
+    + " FROM crossing_reports"
+)
+
+DROP_NAMED_COLUMNS_SQL = (
+    "SELECT "
+    + ", ".join(c for c in reference_sql.REPORT_COLUMNS if c not in presets.MINING_DROP_COLUMNS)
+    + " FROM crossing_reports"
+)
+
+DROP_COLUMNS_CONTAINING_SQL = (
+    "SELECT "
+    + ", ".join(c for c in reference_sql.REPORT_COLUMNS if presets.CODED_COLUMN_MARKER not in c)
+    + " FROM crossing_reports"
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railmine import presets
+from railmine import presets, reference_sql
 from railmine.session import new_stage_path
 from railmine.sources import csv
 from railmine.sources.tables import current_reports, read_reports
@@ -22,3 +22,8 @@ def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     stage = current_reports(read_reports(spark, data_dir), STAGE_COLUMNS).select(*STAGE_COLUMNS)
     csv.write_csv(stage, path)
     return csv.read_csv_typed(spark, path, stage.schema)
+
+
+# Reference SQL of the queries above, by name.
+
+CSV_SINK_SQL = f"SELECT report_key, revision, received_at, highway_name, narrative FROM {reference_sql.CURRENT}"
