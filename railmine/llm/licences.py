@@ -1,13 +1,15 @@
 """Recognise licences in documents by the sentences they are made of.
 
-A text is cut into sentences, and each sentence, without case and punctuation, is looked up among the known
-licence sentences. What remains is a short sequence of sentence identifiers. Rules name a licence for a
+A text is cut into sentences, without case and punctuation, and the known licence sentences are looked for among
+them. A known sentence starts and ends where sentences of the text do, but may itself be cut, since notices have
+colons and are wrapped in many ways. What remains is a short sequence of sentence identifiers. Rules name a licence for a
 sequence; they are tried in order, longest first, and the sentences that one rule has used are not used again.
 Everything is DataFrame functions.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +34,10 @@ SENTENCES = {
     "gpl3-name": ["This work is licensed under the GNU General Public License, version 3."],
     "gpl-redistribute": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"
-        " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+        " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        # The same after the name of any other program and a colon.
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as"
+        " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
     "cc-by-nc4-name": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
     "cc-by4-name": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
@@ -75,16 +80,24 @@ def _plain(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def _plain_text(text: str) -> str:
+    return re.sub(r"[\W_]+", " ", text.lower()).strip()
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
     """(doc_id, licences, sentences) for each row of ``docs(doc_id, text)``.
 
     ``sentences`` has the identifiers of the licence sentences in the order of the text, ``licences`` the names of
     the rules that match, sorted and without repeats. Null and empty texts have neither. Other columns are ignored.
     """
-    known = F.create_map(*chain.from_iterable((_plain(F.lit(text)), F.lit(name)) for name, texts in SENTENCES.items() for text in texts))
-    marked = F.when(F.lower("text").rlike(MARKS), F.split("text", _ENDS))
-    sentences = F.filter(F.transform(marked, _plain), lambda s: s.rlike(MARKS) | F.map_contains_key(known, s))
-    sentences = F.filter(F.transform(sentences, lambda s: F.try_element_at(known, s)), lambda s: s.isNotNull())
+    known = {_plain_text(text): name for name, texts in SENTENCES.items() for text in texts}
+    names = F.create_map(*map(F.lit, chain.from_iterable(known.items())))
+    # The longest first, so that a sentence isn't taken for another one that it starts with.
+    form = "|".join(text.replace(" ", "[ |]") for text in sorted(known, key=len, reverse=True))
+    pieces = F.filter(F.transform(F.split("text", _ENDS), _plain), lambda s: s != "")
+    joined = F.concat(F.lit("|"), F.array_join(pieces, "|"), F.lit("|"))
+    sentences = F.when(F.lower("text").rlike(MARKS), F.regexp_extract_all(joined, F.lit(rf"(?<=\|)(?:{form})(?=\|)"), F.lit(0)))
+    sentences = F.transform(sentences, lambda s: F.element_at(names, F.translate(s, "|", " ")))
     found = docs.select("doc_id", F.coalesce(sentences, F.expr("cast(array() as array<string>)")).alias("sentences"))
     found = found.withColumn("_left", F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|"))).withColumn("licences", F.slice("sentences", 1, 0))
     for name, sequence in RULES:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from datetime import datetime
 
@@ -139,6 +140,29 @@ def test_licence_rules(spark):
     assert [got[i] for i in range(8)] == [[], [], [], ["MIT"], ["BSD-3-Clause"], ["BSD-2-Clause"], ["Apache-2.0", "CC-BY-NC-4.0"], []]
 
 
+def test_every_licence_is_found_however_it_is_wrapped(spark):
+    """Each notice in one line, in lines of several widths, and as a comment in code, between other sentences."""
+    sentences = licences.SENTENCES
+    notices = [([name], text) for name, texts in sentences.items() for text in texts]
+    notices += [(sequence, "\n".join(sentences[name][0] for name in sequence)) for _, sequence in licences.RULES]
+    gpl = """Frob is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version."""
+    texts, want = [f"A program.\n\n{gpl}\n\nFrob is distributed in the hope that it will be useful."], [["gpl-redistribute"]]
+    for names, notice in notices:
+        for width in (10_000, 78, 72, 60, 33):
+            for start in ("", " * "):
+                lines = [line for part in notice.split("\n") for line in textwrap.wrap(part, width)]
+                texts.append("\n".join(start + line for line in ["A program.", *lines, "More about it."]))
+                want.append(names)
+    got = {r["doc_id"]: r for r in licences.find_licences(documents(spark, texts)).collect()}
+    assert [got[i]["sentences"] for i in range(len(texts))] == want
+    assert got[0]["licences"] == ["GPL-3.0-or-later"]
+    named = {tuple(sequence): name for name, sequence in licences.RULES}
+    assert all(got[i]["licences"] == [named[tuple(names)]] for i, names in enumerate(want) if tuple(names) in named)
+
+
 def test_folding_boundaries_and_exceptions():
     model = toxicity.ToxicityModel({"idiot": 5.0, "trash": 5.0}, slope=2.0, intercept=8.0)
     assert model.density("You 1D10T!") == model.density("You іdіоt!") == model.density("You idiot!") > 0
