@@ -26,8 +26,14 @@ FORMS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: What a pattern may find: five or more letters and digits, a digit among the first five.
-IDENTIFIER = r"(?<![A-Za-z0-9])[A-Za-z]{0,4}[0-9](?:[._/-]?[A-Za-z0-9]){4,}+"
+#: A space or brackets between two groups of digits.
+_GAP = r"(?:\)[ .-]?\(?|[ .-]?\(| )(?=[0-9]++(?![A-Za-z]))"
+#: What a pattern may find: five or more digits, also in groups as in "(415) 555-0123", or five or more
+#: letters and digits without gaps, a digit among the first five.
+IDENTIFIER = (
+    rf"(?<![A-Za-z0-9])(?:(?:\((?=[0-9]++\)[ .-]?[0-9]))?+[0-9](?:(?:[._/-]|{_GAP})?[0-9]){{4,}}+(?:[._/-]?[A-Za-z0-9])*+"
+    r"|[A-Za-z]{0,4}[0-9](?:[._/-]?[A-Za-z0-9]){4,}+)"
+)
 #: Characters before an entity in which its pattern is looked for.
 CONTEXT = 60
 ROUNDS = 3
@@ -88,8 +94,7 @@ def _scan(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     labelled = lambda name, k: F.transform(name, lambda x: F.struct(x["start"], F.lit(k).alias("order"), F.lit(name).alias("kind"), x["end"], x["value"], x["context"]))
     base = F.array_sort(F.concat(*[labelled(kind, k) for k, kind in enumerate(KINDS)]))
     found = found.select(*key, base.alias("base"), F.col("other"))
-    outside = lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-    found = cut_lineage(found.withColumn("other", F.filter("other", outside)))
+    found = cut_lineage(found.withColumn("other", F.filter(F.transform("other", _before_base), lambda x: x["value"] != "")))
     seeds = found.select(F.explode("base").alias("x")).select("x.kind", *_node("x"))
     others = found.select(*key, F.explode("other").alias("x")).select(*key, "x.start", "x.end", "x.value", *_node("x"))
     patterns = _confident_patterns(seeds, others.select("pattern", "instance"))
@@ -98,6 +103,19 @@ def _scan(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found, new.withColumnsRenamed({"doc_id": "_id", "_text": "_hash"})
 
 
+def _before_base(x: Column) -> Column:
+    """The identifier ``x`` as far as it stands before all spans of ``base`` that it meets; '' if nothing is left.
+
+    A group of digits may be followed by an address or a card that has a span of its own.
+    """
+    meets = F.filter("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+    head = F.left(x["value"], F.array_min(F.transform(meets, lambda b: b["start"])) - x["start"])
+    value = F.regexp_extract(head, IDENTIFIER, 0)
+    start = x["start"] + F.instr(head, value) - 1
+    cut = F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), x["context"].alias("context"))
+    return F.when(F.size(meets) > 0, cut).otherwise(x)
+
+
 def _possible(kind: str) -> Column:
     """A quick test that spares texts without the kind's mark the full search."""
     mark = {"email": "@", "ip": ".", "phone": "+"}.get(kind)
@@ -129,7 +147,9 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
     columns stay as they are, null texts too.
     """
     _, new = _scan(docs)
-    new = new.select("_id", "_hash", F.transform("new", lambda x: F.struct(x["value"], x["kind"])).alias("_new"))
+    # The longest first, since a number may end with another one that stands alone elsewhere.
+    longest = F.array_sort(F.transform("new", lambda x: F.struct((-F.length(x["value"])).alias("size"), x["value"].alias("value"), x["kind"].alias("kind"))))
+    new = new.select("_id", "_hash", longest.alias("_new"))
     rows = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")
     masked = rows.join(new, _of_row(new, rows["doc_id"], F.xxhash64(rows["text"])), "left").select("_row", "text", "_new")
     for kind in KINDS:

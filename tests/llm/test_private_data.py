@@ -67,6 +67,28 @@ def test_patterns_find_identifiers_of_unknown_form(spark):
     assert len(got[0]["spans"]) == 1
 
 
+def test_patterns_find_numbers_written_in_groups(spark):
+    """Made-up support mails with cards and phones in groups of digits, alone and beside other numbers."""
+    cards = ["4111111111111111", "5500005555555559", "340000000000009", "30000000000004", "6011000000000004", "4012888888881881"] * 3
+    mails = [f"Please charge my card number {c} today." for c in cards] + [f"If in doubt please call +1 555 010 {n} today." for n in range(1000, 1040)]
+    # Text, what patterns find in it, and the masked text.
+    grouped = [
+        ("My card number 4111 1111 1111 1112 fails", ["4111 1111 1111 1112"], "My card number [card] fails"),
+        ("So please call 415 555 0123 or please call 555 0123.", ["415 555 0123", "555 0123"], "So please call [phone] or please call [phone]."),
+        ("So please call (415) 555-0123, thanks", ["(415) 555-0123"], "So please call [phone], thanks"),
+        ("So please call (41555) 10.0.0.1 2nd", ["41555"], "So please call ([phone]) [ip] 2nd"),
+        ("So please call 4155550124 2nd floor", ["4155550124"], "So please call [phone] 2nd floor"),
+        ("So please call 12 34 times", [], "So please call 12 34 times"),
+        ("See the order 4111 1111 1111 1113 again", [], "See the order 4111 1111 1111 1113 again"),
+    ]
+    docs = spark.createDataFrame(list(enumerate([g[0] for g in grouped] + mails)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in private_data.find_private_data(docs).collect()}
+    masked = {r["doc_id"]: r["text"] for r in private_data.mask_private_data(docs).collect()}
+    for i, (text, values, hidden) in enumerate(grouped):
+        assert [text[x["start"] : x["end"]] for x in found[i]["spans"] if x not in found[i]["base"]] == values
+        assert masked[i] == hidden
+
+
 def test_masking_keeps_everything_else(spark):
     rows = [(1, "Mail ann@mail.example.com or +1 (555) 010-9999, not 1.2.3.999.", "a"), (2, None, "b"), (2, "", "c"), (None, "at 1.2.3.4", "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, _found string")
