@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from railmine.llm import jaccard, packing, passages, private_data, toxicity
 from railmine.llm.queries import held_out, read, tokenizer_file
-from railmine.session import cut_lineage, stage_path
+from railmine.session import cut_lineage, new_stage_path, stage_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,14 +24,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and all documents without words.
+    """One row of each group of near copies: the one with the smallest id, or any row if none has an id.
 
-    Rows without an id stay, and so do all rows of a document that is kept.
+    Repeated rows and rows without an id are copies like all others. A row without words is a copy only of rows
+    with the same id and text; without an id it stays.
     """
-    copies = cut_lineage(jaccard.linked_components(docs).where("doc_id != component_id").select("doc_id"))
-    if copies.count() <= jaccard.BROADCAST_IDS:
-        copies = F.broadcast(copies)
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows, ids = docs.agg(F.count("*"), F.countDistinct("doc_id")).first()
+    if rows == ids:
+        copies = cut_lineage(jaccard.linked_components(docs).where("doc_id != component_id").select("doc_id"))
+        return docs.join(_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    # Ids don't tell the rows apart, so rows get numbers; these are written, since another scan could number them otherwise.
+    path = new_stage_path(spark, "numbered_documents")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = jaccard.linked_components(numbered.select(F.col("key").alias("doc_id"), "row.text")).withColumnRenamed("doc_id", "key")
+    members = groups.join(numbered.select("key", "row.doc_id", F.md5("row.text").alias("digest")), "key")
+    wordless = F.when((F.col("n_shingles") == 0) & F.col("doc_id").isNotNull(), F.struct("doc_id", "digest"))
+    members = members.withColumn("wordless", wordless).withColumn("linked", F.when(F.col("wordless").isNull(), F.col("component_id")))
+    members = cut_lineage(members.select("key", "doc_id", "wordless", "linked"))
+    first = members.groupBy("wordless", "linked").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    copies = cut_lineage(members.select("key").join(first.select("first.key"), "key", "left_anti"))
+    return numbered.join(_small(copies), "key", "left_anti").select("row.*")
+
+
+def _small(ids: DataFrame) -> DataFrame:
+    """``ids``, to be broadcast if there are few enough."""
+    return F.broadcast(ids) if ids.count() <= jaccard.BROADCAST_IDS else ids
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,17 +41,28 @@ def test_each_stage_takes_out_its_documents(spark, tmp_path):
     labels = [(i, int(i in toxic), None) for i in [*kept, *toxic]] + [(None, 1, 1), (1, None, None)]
     folder = write_tables(spark, tmp_path / "in", docs, labels, [("q", " ".join(question), 14), ("none", None, None), (None, "a", 1)])
     docs, left = spark.read.parquet(f"{folder}/documents.parquet"), set(kept | toxic | copies | leaks) | {None}
-    for (name, stage), gone in zip(corpus_pipeline.STAGES[:-1], (toxic, copies, leaks, ())):
+    # Two rows have no id; the repeated row of document 1 is a copy.
+    for (name, stage), gone, more in zip(corpus_pipeline.STAGES[:-1], (toxic, copies, leaks, ()), (2, 1, 1, 1)):
         after = stage(spark, docs, folder)
         assert after.schema.names == docs.schema.names, name
         after.write.parquet(str(tmp_path / name))
         docs, left = spark.read.parquet(str(tmp_path / name)), left - set(gone)
         ids = [r["doc_id"] for r in docs.select("doc_id").collect()]
-        assert set(ids) == left and len(ids) == len(left) + 2, name
+        assert set(ids) == left and len(ids) == len(left) + more, name
     masked = docs.where("doc_id = 206").first()
     assert masked["text"] == kept[206].replace("ann@mail.example.com", "[email]") and masked["n_chars"] == len(masked["text"])
     packed = corpus_pipeline.run(spark, folder).select("doc_id", "piece").collect()
-    assert {r["doc_id"] for r in packed} == left and sum(r["piece"] == 0 for r in packed) == len(left) + 2
+    assert {r["doc_id"] for r in packed} == left and sum(r["piece"] == 0 for r in packed) == len(left) + 1
+
+
+def test_one_row_stays_of_each_group_of_copies(spark, tmp_path):
+    """Made-up documents, delivered several times, with and without ids."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    docs = [(7, a), (7, a), (5, a.upper()), (5, a.upper()), (None, a), (None, b), (None, b), (None, b + " more"), (7, c), (8, ""), (8, ""), (8, None), (9, ""), (None, ""), (None, "")]
+    folder = write_tables(spark, tmp_path / "in", docs)
+    table = spark.read.parquet(f"{folder}/documents.parquet").repartition(4)
+    left = [(r["doc_id"], (r["text"] or "-")[:2]) for r in corpus_pipeline.drop_near_copies(spark, table, folder).collect()]
+    assert sorted(left, key=str) == sorted([(5, "A0"), (None, "b0"), (7, "c0"), (8, "-"), (8, "-"), (9, "-"), (None, "-"), (None, "-")], key=str)
 
 
 @pytest.mark.parametrize("docs", [[], [(None, None)]])
