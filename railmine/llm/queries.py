@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmine.llm import jaccard, licences, nearest, packing, passages, private_data, quality, token_counts, toxicity
+from railmine.llm import divergence, jaccard, licences, nearest, packing, passages, private_data, quality, token_counts, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -80,3 +80,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out())))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the words that each has most in excess."""
+    return divergence.source_divergence(read(spark, data_dir, "documents"))
