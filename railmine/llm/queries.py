@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmine.llm import divergence, jaccard, licences, nearest, packing, passages, private_data, quality, token_counts, toxicity
+from railmine.llm import divergence, jaccard, licences, nearest, packing, passages, private_data, quality, repeats, token_counts, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -85,3 +85,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language are apart, and the words that each has most in excess."""
     return divergence.source_divergence(read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands earlier in the corpus, and a digest of the rest."""
+    found = repeats.remove_repeats(read(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), (F.size("runs") / 2).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

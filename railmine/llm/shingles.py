@@ -51,7 +51,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return mix(out)
 
 
-def _spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -62,7 +62,7 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in order; null and empty texts give none."""
     if not len(texts):
         return
-    data, offsets = _spans(texts)
+    data, offsets = text_bytes(texts)
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
