@@ -36,6 +36,35 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     assert csv.read_csv_text(spark, path, columns=["c5"]).count() == 2
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up rows; some fields hold line breaks and quotes, and some reach over several parts of the file.
+    texts = ["plain", 'two\nlines, "quoted"', "\n\n", "", None, 'say ""', "x" * 3000, "a\nb," * 2500, "Windows\r\nline", " padded "]
+    rows = [(i, texts[i * 7 % 10], texts[i * 3 % 10] or "-") for i in range(400)]
+    folder = tmp_path / "one"
+    csv.write_csv(spark.createDataFrame(rows, "id int, a string, b string").coalesce(1), str(folder))
+    (file,) = folder.glob("part-*.csv")
+    want = sorted(((str(i), a, b) for i, a, b in rows), key=str)
+    for size in ("2000", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            back = csv.read_csv_text(spark, str(file))
+            tasks = back.rdd.getNumPartitions()
+            assert sorted(map(tuple, back.collect()), key=str) == want
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert size != "2000" or tasks > 50
+
+
+def test_csv_missing_words_and_single_lines(spark, tmp_path):
+    path = tmp_path / "plain.csv"
+    path.write_bytes(b'a;b;c;d\r\n1;NA;x;007\r\n\r\n"-2";;"";8\r\n;5; NA;NULL')
+    back = csv.read_csv_inferred(spark, str(path), ";", multi_line=False)
+    assert [t for _, t in back.dtypes] == ["int", "int", "string", "int"]
+    assert back.collect() == [(1, None, "x", 7), (-2, None, None, 8), (None, 5, " NA", None)]
+    assert csv.read_csv_text(spark, str(path), ";", ["c", "d"]).collect() == [("x", "007"), ("", "8"), (" NA", "NULL")]
+    assert csv.read_csv_text(spark, str(path), ";", ["d"], missing_words=["NULL"]).collect()[2] == (None,)
+
+
 def test_csv_typed_and_inferred(spark, tmp_path):
     df = spark.createDataFrame([("k1", 1, 5, " 12 "), ("k2", 2, None, "UNK")], "report_key string, revision int, speed int, t string")
     path = str(tmp_path / "inferred")
