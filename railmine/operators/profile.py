@@ -1,23 +1,26 @@
 """Table profiling: shape, null and missing counts, distinct values and frequencies.
 
-Every per-column statistic is computed for all columns in one pass: the table is unpivoted to
-``(column_name, value)`` and aggregated by column (and by value for distinct counts). The aggregations
-run map-side first, so a column with few values collapses before the shuffle, and the cost does not
-grow with the number of columns times the number of jobs. (One wide aggregation with hundreds of
-expressions compiles into code too large for the JVM to optimise, which is far slower.)
+Every per-column statistic is computed for all columns in one pass. Null and missing values are plain
+counts, one for each column, so a task sends a single row. For distinct values, the table is unpivoted to
+``(column_name, value)`` and aggregated by both; the aggregation runs map-side first, so a column with few
+values collapses before the shuffle, and long texts are shuffled as digests.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from railmine.functions.text import as_column, normalize_name
 from railmine.operators.ranking import row_numbers
 from railmine.session import cut_lineage
 
+#: Longer texts are told apart by digest. A digest is longer too, so it never equals a text that is kept.
+LONG = 60
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row: ``rows`` (bigint) and ``columns`` (int)."""
@@ -28,13 +31,14 @@ def _long_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     """``(k, v)``: one row per (row, column) with the value as text, nulls kept.
 
     The text form is exact for strings, integers and timestamps (microseconds included), and only
-    a string column can hold the empty string.
+    a string column can hold the empty string. Texts of more than LONG bytes become their digests.
     """
     cols = list(df.columns) if columns is None else list(columns)
     # Times count as microseconds: as text, two times an hour apart look alike when clocks go back.
     exact = lambda c: F.unix_micros(as_column(c)) if df.schema[c].dataType.typeName() == "timestamp" else as_column(c)
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), exact(c).cast("string").alias("v")) for c in cols]))
-    return df.select(pairs.alias("p")).select("p.k", "p.v")
+    value = F.when(F.octet_length("p.v") > LONG, F.sha2("p.v", 256)).otherwise(F.col("p.v")).alias("v")
+    return df.select(pairs.alias("p")).select("p.k", value)
 
 
 def _ordered(df: DataFrame, stats: DataFrame, fill: dict[str, object]) -> DataFrame:
@@ -47,21 +51,23 @@ def _ordered(df: DataFrame, stats: DataFrame, fill: dict[str, object]) -> DataFr
     return out.fillna(fill).orderBy("position")
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    """One row per column: ``column_name``, ``nulls``. Empty strings are not null.
+def _count_columns(df: DataFrame, name: str, filled: Callable[[StructField], Column]) -> DataFrame:
+    """One row per column: ``column_name`` and, as ``name``, the rows in which its ``filled`` value is null."""
+    rows = F.count(F.lit(1))
+    counts = df.agg(*[(rows - F.count(filled(f))).alias(str(i)) for i, f in enumerate(df.schema.fields)])
+    pairs = [F.struct(F.lit(f.name).alias("column_name"), F.col(str(i)).alias(name)) for i, f in enumerate(df.schema.fields)]
+    return counts.select(F.inline(F.array(*pairs)))
 
-    The per-column counts run as one unpivot and one aggregation keyed by column name, which is
-    combined map-side down to one row per column and partition.
-    """
-    counts = _long_text(df).groupBy("k").agg(F.count_if(F.col("v").isNull()).alias("nulls"))
-    return _ordered(df, counts, {"nulls": 0}).select("column_name", "nulls")
+
+def null_counts(df: DataFrame) -> DataFrame:
+    """One row per column: ``column_name``, ``nulls``. Empty strings are not null."""
+    return _count_columns(df, "nulls", lambda f: as_column(f.name))
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """One row per column: ``column_name``, ``missing`` (null, or exactly '' for text columns)."""
-    missing = F.count_if(F.col("v").isNull() | (F.col("v") == F.lit("")))
-    counts = _long_text(df).groupBy("k").agg(missing.alias("missing"))
-    return _ordered(df, counts, {"missing": 0}).select("column_name", "missing")
+    is_text = lambda f: isinstance(f.dataType, StringType)
+    return _count_columns(df, "missing", lambda f: F.nullif(as_column(f.name), F.lit("")) if is_text(f) else as_column(f.name))
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
