@@ -28,6 +28,8 @@ from railmine.session import cut_lineage, new_stage_path
 LEAST_DOCS, TOP_TERMS = 10, 10
 #: Most terms of a shard, most cells (terms by sources) that one task compares, and about how many terms are broadcast at once.
 SHARD_TERMS, CELLS, BUNDLE_TERMS = 1 << 14, 1 << 22, 2_000_000
+#: Languages that are broadcast at most, with three numbers each.
+BROADCAST_LANGS = 100_000
 #: Shares are whole numbers of this part.
 SCALE_DIGITS = 9
 
@@ -233,9 +235,11 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     sizes = sizes.join(kept.groupBy("lang").agg(F.count("*").alias("kept")), "lang", "left").fillna(0, ["kept"])
     most = F.greatest(F.least(F.lit(SHARD_TERMS), F.floor(F.lit(CELLS) / F.col("sources"))), F.lit(1))
     langs = cut_lineage(sizes.withColumn("shards", F.floor(F.col("kept") / most) + 1).select("lang", "kept", "shards"))
+    # A language may have half of all terms, so they aren't dealt out by language.
+    small = F.broadcast if langs.count() <= BROADCAST_LANGS else lambda df: df
 
-    dealt = kept.join(langs, "lang").select("lang", "term", F.pmod(F.xxhash64("term"), "shards").alias("shard"))
-    shards = dealt.groupBy("lang", "shard").applyInArrow(_perfect_hashes, "lang string, shard long, bits binary, sizes array<long>, terms array<binary>")
+    dealt = kept.join(small(langs), "lang").select("lang", "term", F.pmod(F.xxhash64("term"), "shards").alias("shard"))
+    shards = dealt.repartition("lang", "shard").groupBy("lang", "shard").applyInArrow(_perfect_hashes, "lang string, shard long, bits binary, sizes array<long>, terms array<binary>")
     shards = cut_lineage(shards)
     bundles = (langs.agg(F.sum("kept")).first()[0] or 0) // BUNDLE_TERMS + 1
     path = new_stage_path(docs.sparkSession, "term_counts")
@@ -247,7 +251,7 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     rows = cut_lineage(rows)
     totals = groups.join(rows.groupBy("lang", "source").agg(F.sum("part").alias("total")), ["lang", "source"], "left").fillna(0, ["total"])
     langs = langs.join(totals.groupBy("lang").agg(F.sum("total").alias("lang_total")), "lang")
-    every = totals.join(langs, "lang").withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
+    every = totals.join(small(langs), "lang").withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
     every = every.join(rows.drop("part"), ["lang", "source", "shard"], "left")
     compared = every.groupBy("lang", "shard").cogroup(shards.select("lang", "shard", "terms").groupBy("lang", "shard")).applyInArrow(
         _compare, "lang string, source string, part string, item string, value long"

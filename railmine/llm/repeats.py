@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -75,7 +76,11 @@ class _Anchors:
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, place, anchor, segment) for each anchor; see :func:`_place`. Long texts are read in overlapping parts."""
+    """(doc, place, anchor, segment, known) for each anchor; see :func:`_place`. Long texts are read in overlapping parts.
+
+    Segments that stand earlier among the same texts are ``known`` already. So that a very common one doesn't burden one
+    task with all its copies, these get a number of their own as anchor.
+    """
     finder = _Anchors()
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
@@ -97,9 +102,13 @@ def _anchor_rows(finder: _Anchors, data: np.ndarray, offsets: np.ndarray, docs:
     anchors, first, number, key, segment = finder.find(np.concatenate([data[a:b] for a, b in zip(starts, ends)]), bounds)
     part = np.searchsorted(bounds, anchors, side="right") - 1
     at = anchors - bounds[part] + starts[part] - offsets[rows[part]]
-    place = at << 16 | (anchors - first) << 8 | number
-    columns = [docs[rows[part]], place, key.view(np.int64), segment.view(np.int64)]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "place", "anchor", "segment"])
+    doc, place = docs[rows[part]], at << 16 | (anchors - first) << 8 | number
+    order = np.lexsort((place, doc, segment, key))
+    known = np.zeros(len(key), bool)
+    known[order[1:]] = (np.diff(key[order]) == 0) & (np.diff(segment[order]) == 0)
+    key = np.where(known, mix(place.view(np.uint64) ^ segment), key)
+    arrays = [pa.array(c, pa.int64()) for c in (doc, place, key.view(np.int64), segment.view(np.int64))]
+    return pa.RecordBatch.from_arrays([*arrays, pa.array(known)], names=["doc", "place", "anchor", "segment", "known"])
 
 
 def _place(place: int) -> tuple[int, int, int]:
@@ -113,10 +122,14 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ``known`` marks segments that stand earlier as a whole. Of the first ones, those are returned whose anchor has
     other segments too. The last first one of a batch is held back until it is clear whether others follow.
     """
-    names = ("doc", "place", "anchor", "segment")
     held, sent = None, False
-    for batch in filter(len, batches):
-        columns = np.stack([batch.column(c).to_numpy() for c in names])
+    names = ["doc", "place", "anchor", "known"]
+    for batch in batches:
+        yield batch.filter(batch.column("known")).select(names)
+        batch = batch.filter(pc.invert(batch.column("known")))
+        if not len(batch):
+            continue
+        columns = np.stack([batch.column(c).to_numpy() for c in ("doc", "place", "anchor", "segment")])
         if held is not None:
             columns = np.c_[held, columns]
         first = np.r_[True, (np.diff(columns[2]) != 0) | (np.diff(columns[3]) != 0)]
@@ -130,7 +143,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.sort(np.r_[np.flatnonzero(~first), firsts[several]])
         held, sent = columns[:, firsts[-1:]], last
         arrays = [pa.array(columns[i][out]) for i in range(3)] + [pa.array(~first[out])]
-        yield pa.RecordBatch.from_arrays(arrays, names=["doc", "place", "anchor", "known"])
+        yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,7 +314,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
 
     ``doc`` is a whole number, different for each row, that orders the texts. ``runs`` holds start and end of each run in turn.
     """
-    anchors = texts.mapInArrow(_find_anchors, "doc long, place long, anchor long, segment long")
+    anchors = texts.mapInArrow(_find_anchors, "doc long, place long, anchor long, segment long, known boolean")
     anchors = anchors.repartition("anchor").sortWithinPartitions("anchor", "segment", "doc", "place")
     repeated = cut_lineage(anchors.mapInArrow(_repeated, "doc long, place long, anchor long, known boolean"))
 

@@ -158,14 +158,7 @@ def rules_for_consequent(
     target: str = presets.TARGET_ITEM,
     max_items: int = presets.MAX_ITEMS,
 ) -> DataFrame:
-    """Rules predicting ``target`` with at most ``max_items - 1`` antecedents and lift above 1, ranked.
-
-    Consequents hold one item, so for ``max_items`` 2 these are the counted target rules.
-    """
-    if max_items == 2:
-        baskets = cut_lineage(incident_baskets(spark, data_dir).select("items"))
-        rules = patterns.rules_to_target(baskets, target, presets.MIN_SUPPORT, presets.MIN_CONFIDENCE)
-        return patterns.rules_for_consequent(rules, target, max_items)
+    """Mined rules predicting ``target`` with at most ``max_items - 1`` antecedents and lift above 1, ranked."""
     return patterns.rules_for_consequent(association_rules(spark, data_dir), target, max_items)
 
 

@@ -6,17 +6,14 @@ source:
 
 * quarantine: invalid rows, with their reason, appended to a Parquet sink (exactly-once through the
   file sink's log);
-* curated: valid rows are de-duplicated per (report_key, revision) with streaming state, then
-  aggregated per report key: the highest revision's whole row and the number of distinct versions.
-  The aggregate is emitted in update mode and each micro-batch of changed keys is written to the
-  upsert log under its batch id, overwriting that batch's folder, so a replayed batch replaces itself.
-
-There is no watermark on purpose: a version may arrive at any time and must never be dropped, so the
-state keeps one entry per version and one per report key. Both aggregates only grow (a higher
-revision wins, versions only increase), so the newest log entry of a key is its current row;
-:func:`curated_view` resolves the log to one row per key, starting from the latest compacted
-snapshot (:func:`compact`) so the log read stays short. Stopping and restarting a query resumes from
-its checkpoint with nothing lost or doubled.
+* curated: the valid rows of each micro-batch are written to a log under the batch's id, overwriting
+  that batch's folder, so a replayed batch replaces itself.
+
+A version may arrive at any time and must never be dropped, so streaming state would hold every report
+for good. The queries therefore keep none. :func:`curated_view` picks the current row of each report from
+the log, starting from the latest snapshot, and :func:`compact` writes a new snapshot, which has one row
+for each report, so the part of the log that is read stays short. Stopping and restarting a query resumes
+from its checkpoint with nothing lost or doubled.
 """
 
 from __future__ import annotations
@@ -48,12 +45,12 @@ def report_stream(
 
 
 def _write_updates(output: str):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{output}/updates/batch_id={batch_id}"
         )
 
-    return upsert
+    return write
 
 
 def run_ingest_stream(
@@ -83,19 +80,9 @@ def run_ingest_stream(
     )
 
     valid = flagged.where(F.col("reason").isNull()).drop("reason")
-    rest = [c for c in valid.columns if c not in (presets.REPORT_KEY, presets.REVISION)]
-    latest = (
-        valid.dropDuplicates([presets.REPORT_KEY, presets.REVISION])
-        .groupBy(presets.REPORT_KEY)
-        .agg(
-            F.max(F.struct(presets.REVISION, *rest)).alias("latest"),
-            F.count(F.lit(1)).alias("versions"),
-        )
-        .select(presets.REPORT_KEY, "latest.*", "versions")
-    )
     curated = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(_write_updates(output))
+        valid.withColumn("revisions", F.array(presets.REVISION))
+        .writeStream.foreachBatch(_write_updates(output))
         .option("checkpointLocation", checkpoint + "/curated")
         .trigger(availableNow=True)
         .start()
@@ -122,16 +109,24 @@ def _latest_snapshot(spark: SparkSession, output: str) -> tuple[str, int] | None
     return best.toString(), int(best.getName().split("=")[1])
 
 
-def curated_view(spark: SparkSession, output: str) -> DataFrame:
-    """One row per report key: its newest entry, from the latest snapshot and the log entries after it."""
+def _current_rows(spark: SparkSession, output: str) -> DataFrame:
+    """Each report's highest revision and its ``revisions``, from the latest snapshot and the log entries after it."""
     log = spark.read.parquet(output + "/updates")
     snapshot = _latest_snapshot(spark, output)
     if snapshot is not None:
         path, upto = snapshot
-        log = spark.read.parquet(path).unionByName(log.where(F.col("batch_id") > F.lit(upto)))
-    cols = [c for c in log.columns if c not in (presets.REPORT_KEY, "batch_id")]
-    newest = log.groupBy(presets.REPORT_KEY).agg(F.max(F.struct("batch_id", *cols)).alias("n"))
-    return newest.select(presets.REPORT_KEY, F.col("n.batch_id").alias("batch_id"), *[F.col("n").getField(c).alias(c) for c in cols])
+        log = log.where(F.col("batch_id") > F.lit(upto)).drop("batch_id").unionByName(spark.read.parquet(path))
+    rest = [c for c in log.columns if c not in (presets.REPORT_KEY, presets.REVISION, "revisions", "batch_id")]
+    latest = log.groupBy(presets.REPORT_KEY).agg(
+        F.max(F.struct(presets.REVISION, *rest)).alias("latest"),
+        F.array_distinct(F.flatten(F.collect_set("revisions"))).alias("revisions"),
+    )
+    return latest.select(presets.REPORT_KEY, "latest.*", "revisions")
+
+
+def curated_view(spark: SparkSession, output: str) -> DataFrame:
+    """One row per report key: its highest valid revision, and ``versions``, the number of its distinct revisions."""
+    return _current_rows(spark, output).withColumn("versions", F.size("revisions").cast("bigint")).drop("revisions")
 
 
 def compact(spark: SparkSession, output: str) -> None:
@@ -144,11 +139,11 @@ def compact(spark: SparkSession, output: str) -> None:
     snapshot = _latest_snapshot(spark, output)
     if newest is None or (snapshot is not None and snapshot[1] >= newest):
         return
-    curated_view(spark, output).write.mode("overwrite").parquet(f"{output}/snapshots/upto={newest}")
+    _current_rows(spark, output).write.mode("overwrite").parquet(f"{output}/snapshots/upto={newest}")
 
 
 def ingest_reports_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the report table of ``data_dir`` into the curated upsert log and return the current rows."""
+    """Stream the report table of ``data_dir`` into the log of valid rows and return the current rows."""
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     out = output or stage_path(spark, "ingest_stream", tag)
     # A table is one file or a folder of files; a stream reads folders, so a single file is picked by its name.
