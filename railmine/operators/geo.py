@@ -53,7 +53,18 @@ def attach_points(
     df: DataFrame,
     lookup: DataFrame,
     columns=("latitude", "longitude"),
+    unmatched: str = "null",
 ) -> DataFrame:
-    """Left-join the lookup's ``columns`` on (state_fips, county_fips); unmatched rows keep nulls."""
-    small = lookup.select("state_fips", "county_fips", *columns)
-    return df.join(small, ["state_fips", "county_fips"], "left")
+    """Join the lookup's ``columns`` on (state_fips, county_fips).
+
+    Rows whose codes no county has keep nulls, are dropped (``unmatched="drop"``), or stop the job ("error").
+    """
+    if unmatched not in ("null", "drop", "error"):
+        raise ValueError(f"unmatched must be null, drop or error, not {unmatched}")
+    small = lookup.select("state_fips", "county_fips", *columns, F.lit(True).alias("_matched"))
+    joined = df.join(small, ["state_fips", "county_fips"], "inner" if unmatched == "drop" else "left")
+    if unmatched == "error":
+        codes = F.concat_ws(", ", "state_fips", "county_fips")
+        stop = F.raise_error(F.concat(F.lit("no county has the state and county codes "), codes))
+        joined = joined.withColumns({c: F.when(F.col("_matched").isNull(), stop.cast(joined.schema[c].dataType)).otherwise(F.col(c)) for c in columns})
+    return joined.drop("_matched")

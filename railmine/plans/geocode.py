@@ -52,18 +52,21 @@ def geocoded(reports: DataFrame, counties: DataFrame) -> DataFrame:
     return _located(current.select(presets.REPORT_KEY, "state_fips", "county_fips"), counties).drop("has_county")
 
 
-def _located(coded: DataFrame, counties: DataFrame) -> DataFrame:
+def _located(coded: DataFrame, counties: DataFrame, unmatched: str = "null") -> DataFrame:
     """``coded`` with its county's point, and has_county, null where no county has the codes."""
     lookup = geo.county_points_lookup(counties).withColumn("has_county", F.lit(True))
-    joined = geo.attach_points(coded, lookup, ("latitude", "longitude", "has_county"))
+    joined = geo.attach_points(coded, lookup, ("latitude", "longitude", "has_county"), unmatched)
     return joined.select(presets.REPORT_KEY, "state_fips", "county_fips", "latitude", "longitude", "has_county")
 
 
-def geocode_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the geocoded stage table, record how many reports found no county, and return the table."""
+def geocode_incidents(spark: SparkSession, data_dir: str, output: str | None = None, unmatched: str = "null") -> DataFrame:
+    """Write the geocoded stage table, record how many reports found no county, and return the table.
+
+    ``unmatched`` says what becomes of those reports; see :func:`railmine.operators.geo.attach_points`.
+    """
     path = output or new_stage_path(spark, "geocoded")
     current = _coded(current_reports(read_reports(spark, data_dir), ["state_code", "county_code"]))
-    _located(current, read_county_points(spark, data_dir)).write.mode("overwrite").parquet(path)
+    _located(current, read_county_points(spark, data_dir), unmatched).write.mode("overwrite").parquet(path)
     result = spark.read.parquet(path)
     unmatched = result.where(F.col("has_county").isNull())
     summary = unmatched.agg(F.count(F.lit(1)).alias("reports_without_county"))

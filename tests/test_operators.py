@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from railmine.operators import binning, impute, metrics, patterns, profile, ranking, sampling
+import pytest
+
+from railmine.operators import binning, geo, impute, metrics, patterns, profile, ranking, sampling
 from railmine.operators import cluster as km
 
 
@@ -190,3 +192,12 @@ def test_weighted_points_keep_counts(spark):
     df = spark.createDataFrame([(1.0, 2.0)] * 3 + [(0.0, 0.0)], "x double, y double")
     got = {(r["x"], r["y"]): r["weight"] for r in km.weighted_points(df, ["x", "y"]).collect()}
     assert got == {(1.0, 2.0): 3.0, (0.0, 0.0): 1.0}
+
+
+def test_rows_without_a_county_are_kept_dropped_or_stop_the_job(spark):
+    rows = spark.createDataFrame([(1, 1), (1, 2)], "state_fips int, county_fips int")
+    lookup = spark.createDataFrame([(1, 1, 5.0, None)], "state_fips int, county_fips int, latitude double, longitude double")
+    points = lambda how: sorted(map(tuple, geo.attach_points(rows, lookup, unmatched=how).collect()))
+    assert points("null") == [(1, 1, 5.0, None), (1, 2, None, None)] and points("drop") == [(1, 1, 5.0, None)]
+    with pytest.raises(Exception, match="codes 1, 2"):
+        points("error")
