@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railmine.session import cut_lineage
+
 #: Words of a window. An item with fewer words is one window of its own.
 WINDOW = 10
 #: Items are searched for in parts of about so many bytes, so that a part's tables fit in every task.
@@ -33,8 +35,8 @@ def words_of(text: str | None) -> list[bytes]:
 class PassageIndex:
     """Jump and suffix tables of all windows, one pair of tables for each window length."""
 
-    def __init__(self, items: Iterable[tuple[str, str | None]], window: int = WINDOW):
-        self.ids: list[str] = []
+    def __init__(self, items: Iterable[tuple[str | None, str | None]], window: int = WINDOW):
+        self.ids: list[str | None] = []
         by_length: dict[int, dict[tuple, set[int]]] = defaultdict(lambda: defaultdict(set))
         for item_id, text in items:
             words = words_of(text)
@@ -72,30 +74,36 @@ class PassageIndex:
                         spans.append((at - length, at))
                         found |= items
                 at += 1
-        return spans, {self.ids[i] for i in found}
+        return spans, {self.ids[i] for i in found} - {None}
+
 
+def _in_parts(docs: DataFrame, items: DataFrame, search: Callable[[DataFrame, PassageIndex], DataFrame]) -> DataFrame:
+    """``docs`` after a search for each part of the items.
 
-def _parts(items: DataFrame) -> Iterator[PassageIndex]:
-    """The items' indexes, each over a part of bounded size."""
-    items = items.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    Parts are of bounded size. What one has found is written before the next is read, so that neither the driver nor a
+    task ever holds the index of more than one.
+    """
+    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
     for k in range(parts):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k)
-        yield PassageIndex([tuple(r) for r in part.collect()])
+        docs = search(docs, PassageIndex([tuple(r) for r in part.collect()]))
+        docs = docs if k == parts - 1 else cut_lineage(docs)
+    return docs
 
 
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, n_words, n_hit, item_ids) for each row of ``docs(doc_id, text)``.
 
     ``n_hit`` counts the words inside any occurrence of a window of ``items(item_id, text)``, ``item_ids``
-    lists the items found, sorted as strings. Null and empty texts have no words. Items without an id or
-    words are never found; an item_id with several texts is found with any of them. Other columns are ignored.
+    lists the items found, sorted as strings. Null and empty texts have no words. Items without an id are
+    searched for too, but not listed; an item_id with several texts is found with any of them. Other columns are ignored.
     """
     found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), *[F.expr(f"cast(array() as array<{t}>) as {c}") for c, t in (("marks", "long"), ("item_ids", "string"))])
-    for index in _parts(items):
 
-        def search(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
+    def with_part(found: DataFrame, index: PassageIndex) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = []
                 for text, marks, known in zip(*(batch.column(c) for c in ("text", "marks", "item_ids"))):
@@ -110,18 +118,21 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
                     names=["doc_id", "text", "n_words", "marks", "item_ids"],
                 )
 
-        found = found.mapInArrow(search, found.schema)
+        return found.mapInArrow(search, found.schema)
+
+    found = _in_parts(found, items, with_part)
     return found.select("doc_id", "n_words", F.size("marks").cast("long").alias("n_hit"), "item_ids")
 
 
 def without_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no window of any item, with all their columns."""
-    for index in _parts(items):
 
-        def clean(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
+    def without_part(docs: DataFrame, index: PassageIndex) -> DataFrame:
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean_rows = [not index.search(words_of(t.as_py()))[0] for t in batch.column("text")]
                 yield batch.filter(pa.array(clean_rows, pa.bool_()))
 
-        docs = docs.mapInArrow(clean, docs.schema)
-    return docs
+        return docs.mapInArrow(clean, docs.schema)
+
+    return _in_parts(docs, items, without_part)

@@ -37,7 +37,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     counts as earlier; of several, that with the largest record_id.
 
     outcome is "resolved", "no response", or "changed" if etags, or else the last-modified dates, are known on
-    both sides and differ; only resolved revisits have a response_id. headers are those of the response,
+    both sides and differ (a weak etag equals the strong one); only resolved revisits have a response_id. headers are those of the response,
     renewed by the revisit, or the revisit's own. Revisits without an address or a time find no response.
     Repeated rows are resolved as often as they come. Other columns are ignored.
     """
@@ -61,7 +61,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     own = F.coalesce("headers", F.expr("cast(map() as map<string, string>)"))
     stored = F.coalesce("response.stored", F.expr("cast(map() as map<string, string>)"))
-    differ = [own[name] != stored[name] for name in ("etag", "last-modified")]
+    # Etags are compared weakly, as a server does that answers "not modified".
+    version = lambda headers, name: F.regexp_replace(headers[name], r"^\s*W/", "")
+    differ = [version(own, name) != version(stored, name) for name in ("etag", "last-modified")]
     outcome = F.when(F.col("response").isNull(), "no response").when(F.coalesce(*differ, F.lit(False)), "changed").otherwise("resolved")
     renewed = F.map_filter(own, lambda name, _: name.isin(*RENEWED))
     merged = F.map_concat(F.map_filter(stored, lambda name, _: ~F.map_contains_key(renewed, name)), renewed)

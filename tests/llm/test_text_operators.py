@@ -35,7 +35,7 @@ def documents(spark, texts):
 def test_passages_equal_search_of_every_position(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(passages, "PART_BYTES", part_bytes)
     texts, items = made_up_texts(), [(i, t) for i, t in enumerate(made_up_texts(9, 12)) if i not in (4, 5)]
-    items += [(50, "c1 é"), (51, "A b É"), (50, "aa aa aa"), (None, "a")]
+    items += [(50, "c1 é"), (51, "A b É"), (50, "aa aa aa"), (None, "x c1 x")]
     words = lambda t: re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m.group().lower(), t or ""))
     want = {}
     for i, text in enumerate(texts):
@@ -43,10 +43,10 @@ def test_passages_equal_search_of_every_position(spark, monkeypatch, part_bytes)
         joined = " " + " ".join(own) + " "
         for item, t in items:
             w = words(t)
-            for k in range(max(len(w) - 9, 1) if w and item is not None else 0):
+            for k in range(max(len(w) - 9, 1) if w else 0):
                 window = w[k : k + 10]
                 if " " + " ".join(window) + " " in joined:
-                    found.add(str(item))
+                    found |= {str(item)} - {"None"}
                     for at in range(len(own) - len(window) + 1):
                         if own[at : at + len(window)] == window:
                             hit.update(range(at, at + len(window)))
@@ -163,6 +163,34 @@ def test_every_licence_is_found_however_it_is_wrapped(spark):
     assert all(got[i]["licences"] == [named[tuple(names)]] for i, names in enumerate(want) if tuple(names) in named)
 
 
+def test_licence_notices_of_other_projects(spark):
+    """Notices as invented projects would write them, with names of their own, and texts that are nearly all white space."""
+    bsd = """Copyright (c) 2020, Example Inc.
+        Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:
+          1. Redistributions of source code must retain the above copyright
+             notice, this list of conditions and the following disclaimer.
+          2. Redistributions in binary form must reproduce the above copyright
+             notice, this list of conditions and the following disclaimer in the
+             documentation and/or other materials provided with the distribution.
+          3. Neither the name of Example Inc. nor the names of its contributors
+             may be used to endorse or promote products derived from this software
+             without specific prior written permission."""
+    lesser = """This library is free software; you can redistribute it and/or
+        modify it under the terms of the GNU Lesser General Public
+        License as published by the Free Software Foundation; either
+        version 2.1 of the License, or (at your option) any later version.
+        This library is distributed in the hope that it will be useful."""
+    texts = [bsd, lesser, "// SPDX-License-Identifier: MPL-2.0\n// Code", "copyright notice" + "\n" * 1_000_000 + "word" + " " * 1_000_000 + "x",
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", bsd, "neither the name of " * 20_000]
+    docs = documents(spark, texts)
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(docs).collect()}
+    assert [got[i] for i in range(7)] == [["BSD-3-Clause"], ["LGPL-2.1-or-later"], ["MPL-2.0"], [], ["CC-BY-SA-4.0"], ["BSD-3-Clause"], []]
+    own = licences.find_licences(docs, {"code": ["Code"]}, [("House", ["code"])], "code").where("size(licences) > 0").collect()
+    assert [(r["doc_id"], r["licences"]) for r in own] == [(2, ["House"])]
+    assert licences.find_licences(docs.limit(0)).collect() == []
+
+
 def test_folding_boundaries_and_exceptions():
     model = toxicity.ToxicityModel({"idiot": 5.0, "trash": 5.0}, slope=2.0, intercept=8.0)
     assert model.density("You 1D10T!") == model.density("You іdіоt!") == model.density("You idiot!") > 0
