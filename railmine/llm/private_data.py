@@ -13,6 +13,8 @@ possessive groups and start only where a run of characters starts, so they read
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -143,22 +145,35 @@ def find_private_data(docs: DataFrame) -> DataFrame:
 def mask_private_data(docs: DataFrame) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced by its kind in brackets, as in "[email]".
 
-    Kinds are masked in the order of KINDS, then identifiers that patterns have found. Rows and all other
-    columns stay as they are, null texts too.
+    Identifiers that patterns have found are masked where they were found, then the known forms in the order of KINDS.
+    Rows and all other columns stay as they are, null texts too.
     """
     _, new = _scan(docs)
-    # The longest first, since a number may end with another one that stands alone elsewhere.
-    longest = F.array_sort(F.transform("new", lambda x: F.struct((-F.length(x["value"])).alias("size"), x["value"].alias("value"), x["kind"].alias("kind"))))
-    new = new.select("_id", "_hash", longest.alias("_new"))
     rows = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")
-    masked = rows.join(new, _of_row(new, rows["doc_id"], F.xxhash64(rows["text"])), "left").select("_row", "text", "_new")
+    masked = rows.join(new, _of_row(new, rows["doc_id"], F.xxhash64(rows["text"])), "left").select("_row", "text", "new")
+    masked = _with_occurrences(masked, "_spans", IDENTIFIER, F.col("new").isNotNull(), rest=True)
+    before = _running_sums(F.transform("_spans", lambda x: F.length(x["gap"]) + F.length(x["value"])))
+    masked = _replaced(masked.withColumn("_before", before), _with_new_masked).drop("_before", "new")
     for kind in KINDS:
         masked = _with_occurrences(masked, "_spans", FORMS[kind], _possible(kind), rest=True)
-        pieces = F.transform("_spans", lambda x: F.concat(x["gap"], F.when(_valid(kind, x["value"]), F.lit(f"[{kind}]")).otherwise(x["value"])))
-        masked = masked.withColumn("text", F.when(F.size("_spans") > 0, F.concat(F.array_join(pieces, ""), "_rest")).otherwise(F.col("text"))).drop("_spans", "_rest")
-    hide = F.aggregate("_new", F.col("text"), lambda t, x: F.replace(t, x["value"], F.concat(F.lit("["), x["kind"], F.lit("]"))))
-    text = F.when(F.col("_new").isNotNull(), hide).otherwise(F.col("text")).alias("text")
-    return masked.select(*[text if c == "text" else F.col("_row").getField(c).alias(c) for c in docs.columns])
+        masked = _replaced(masked, lambda x, _: F.when(_valid(kind, x["value"]), F.lit(f"[{kind}]")).otherwise(x["value"]))
+    return masked.select(*[F.col("text") if c == "text" else F.col("_row").getField(c).alias(c) for c in docs.columns])
+
+
+def _replaced(df: DataFrame, value: Callable[[Column, Column], Column]) -> DataFrame:
+    """``text`` with ``value(span, number)`` in place of each of its ``_spans``."""
+    pieces = F.transform("_spans", lambda x, i: F.concat(x["gap"], value(x, i)))
+    text = F.when(F.size("_spans") > 0, F.concat(F.array_join(pieces, ""), "_rest")).otherwise(F.col("text"))
+    return df.withColumn("text", text).drop("_spans", "_rest")
+
+
+def _with_new_masked(x: Column, i: Column) -> Column:
+    """An identifier, in which the part that stands among the ``new`` ones is masked."""
+    start = F.get("_before", i) + F.length(x["gap"])
+    own = F.get(F.filter("new", lambda n: (n["start"] >= start) & (n["end"] <= start + F.length(x["value"]))), F.lit(0))
+    rest = F.substring(x["value"], own["end"] - start + 1, F.length(x["value"]))
+    hidden = F.concat(F.left(x["value"], own["start"] - start), F.lit("["), own["kind"], F.lit("]"), rest)
+    return F.coalesce(hidden, x["value"])
 
 
 def _node(x: str) -> list[Column]:

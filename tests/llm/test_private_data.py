@@ -78,6 +78,7 @@ def test_patterns_find_numbers_written_in_groups(spark):
         ("So please call (415) 555-0123, thanks", ["(415) 555-0123"], "So please call [phone], thanks"),
         ("So please call (41555) 10.0.0.1 2nd", ["41555"], "So please call ([phone]) [ip] 2nd"),
         ("So please call 4155550124 2nd floor", ["4155550124"], "So please call [phone] 2nd floor"),
+        ("My card number 55512 costs 9955512.37", ["55512"], "My card number [card] costs 9955512.37"),
         ("So please call 12 34 times", [], "So please call 12 34 times"),
         ("See the order 4111 1111 1111 1113 again", [], "See the order 4111 1111 1111 1113 again"),
     ]
