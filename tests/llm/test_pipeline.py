@@ -31,7 +31,7 @@ def made_up_corpus():
     kept |= {206: "Write to ann@mail.example.com " + " ".join(words(30))}
     toxic = {i: " ".join(["you", "grumblefoot", *words(12), "grumblefoot"]) for i in range(300, 360)}
     copies = {400: " ".join(base), 401: " ".join(base).upper(), 402: " ".join([*base[:-1], "other"])}
-    leaks = {500: " ".join([*words(40), *question[2:12], *words(9)])}
+    leaks = {500: " ".join([*words(40), *question[2:12], *words(9)]), 501: " ".join([*words(30), "item without id", *words(9)])}
     return kept, toxic, copies, leaks, question
 
 
@@ -39,7 +39,7 @@ def test_each_stage_takes_out_its_documents(spark, tmp_path):
     kept, toxic, copies, leaks, question = made_up_corpus()
     docs = [*(kept | toxic | copies | leaks).items(), (1, kept[1]), (None, "a row without an id"), (None, None)]
     labels = [(i, int(i in toxic), None) for i in [*kept, *toxic]] + [(None, 1, 1), (1, None, None)]
-    folder = write_tables(spark, tmp_path / "in", docs, labels, [("q", " ".join(question), 14), ("none", None, None), (None, "a", 1)])
+    folder = write_tables(spark, tmp_path / "in", docs, labels, [("q", " ".join(question), 14), ("none", None, None), (None, "Item without id", 3)])
     docs, left = spark.read.parquet(f"{folder}/documents.parquet"), set(kept | toxic | copies | leaks) | {None}
     # Two rows have no id; the repeated row of document 1 is a copy.
     for (name, stage), gone, more in zip(corpus_pipeline.STAGES[:-1], (toxic, copies, leaks, ()), (2, 1, 1, 1)):
