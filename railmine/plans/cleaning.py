@@ -11,6 +11,8 @@ The remaining jobs expose each repair on its own, over report versions. Every jo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,15 +147,16 @@ PREPARE_SOURCE_COLUMNS = [
 ]
 
 
-def prepared_features(reports: DataFrame) -> DataFrame:
-    """Current reports as report_key, train_speed, injured and the 33 indicators (one projection)."""
-    current = with_repaired_codes(current_reports(reports, PREPARE_SOURCE_COLUMNS))
+def prepared_features(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Current reports as report_key, train_speed, injured and the 33 indicators (one projection), then ``keep``."""
+    current = with_repaired_codes(current_reports(reports, [*PREPARE_SOURCE_COLUMNS, *keep]))
     ind = crossing_indicators()
     return current.select(
         presets.REPORT_KEY,
         read_number("train_speed").alias("train_speed"),
         read_number("total_injured_form_55a").alias("injured"),
         *[c.alias(n) for n, c in ind.items()],
+        *keep,
     )
 
 

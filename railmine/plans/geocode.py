@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from railmine import presets, reference_sql
 from railmine.functions.codes import remap_county
-from railmine.functions.numbers import read_integer_code
+from railmine.functions.numbers import read_integer_code, read_number
 from railmine.operators import geo
-from railmine.session import new_stage_path
+from railmine.session import cut_lineage, new_stage_path
 from railmine.sources.tables import current_reports, read_county_points, read_reports, versions
 
 log = logging.getLogger(__name__)
@@ -87,6 +87,34 @@ def county_centroid_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("state_fips", "county_fips", "geo_point", "reports")
 
 
+def county_accident_map(spark: SparkSession, data_dir: str, on_missing: str = "null") -> DataFrame:
+    """Accidents, deaths and injuries of every county, also of those without any.
+
+    Reports are counted per pair of codes first, so only the distinct pairs meet the county table. ``on_missing``
+    rules on pairs that no county has: "null" keeps them without name and point, "drop" leaves them out, and "error"
+    stops with the pairs in the message.
+    """
+    if on_missing not in ("null", "drop", "error"):
+        raise ValueError(f"on_missing must be null, drop or error, not {on_missing}")
+    harm = {"killed": "total_killed_form_55a", "injured": "total_injured_form_55a"}
+    current = _coded(current_reports(read_reports(spark, data_dir), ["state_code", "county_code", *harm.values()]))
+    pairs = current.groupBy("state_fips", "county_fips").agg(
+        F.count(F.lit(1)).alias("reports"), *[F.sum(F.coalesce(read_number(c), F.lit(0))).alias(name) for name, c in harm.items()]
+    )
+    lookup = geo.county_points_lookup(read_county_points(spark, data_dir))
+    if on_missing == "error":
+        pairs = cut_lineage(pairs)
+        missing = pairs.join(lookup, ["state_fips", "county_fips"], "left_anti").select("state_fips", "county_fips")
+        named = ", ".join(f"({r[0]}, {r[1]})" for r in missing.sort("state_fips", "county_fips").toLocalIterator())
+        if named:
+            raise ValueError(f"no county has these state and county codes: {named}")
+    table = lookup.join(pairs, ["state_fips", "county_fips"], "left" if on_missing == "drop" else "full")
+    return table.select(
+        "state_fips", "county_fips", "county_name", "latitude", "longitude",
+        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("reports", *harm)],
+    )
+
+
 # Reference SQL of the queries above, by name.
 
 SPLIT_GEO_POINT_SQL = """
@@ -125,3 +153,15 @@ WITH v AS (SELECT report_key, s AS state_fips, {reference_sql.COUNTY_REMAPPED} A
 SELECT v.report_key, v.state_fips, v.county_fips, l.latitude, l.longitude
 FROM v LEFT JOIN {_COUNTY_LOOKUP_SQL} l USING (state_fips, county_fips)
 """
+
+COUNTY_ACCIDENT_MAP_SQL = f"""
+WITH v AS (SELECT s AS state_fips, {reference_sql.COUNTY_REMAPPED} AS county_fips, killed, injured
+           FROM (SELECT {reference_sql.code('state_code')} AS s, {reference_sql.code('county_code')} AS c,
+                        coalesce({reference_sql.num('total_killed_form_55a')}, 0) AS killed,
+                        coalesce({reference_sql.num('total_injured_form_55a')}, 0) AS injured FROM {reference_sql.CURRENT})
+           WHERE s IS NOT NULL AND c IS NOT NULL)
+SELECT state_fips, county_fips, any_value(l.county_name), any_value(l.latitude), any_value(l.longitude),
+       count(v.killed) AS reports, coalesce(sum(v.killed), 0)::BIGINT AS killed, coalesce(sum(v.injured), 0)::BIGINT AS injured
+FROM v FULL JOIN {_COUNTY_LOOKUP_SQL} l USING (state_fips, county_fips)
+GROUP BY state_fips, county_fips
+"""

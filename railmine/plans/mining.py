@@ -27,6 +27,7 @@ from railmine.operators import binning, impute, patterns
 from railmine.operators.columns import cast_to_int, drop_columns_containing, drop_named_columns
 from railmine.operators.reshape import wide_to_long as unpivot
 from railmine.session import cut_lineage, new_stage_path
+from railmine.sources.ingest import read_date
 from railmine.sources.tables import current_reports, read_reports, versions
 
 KEYS = [presets.REPORT_KEY, presets.REVISION]
@@ -72,16 +73,16 @@ def quantile_bins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return binning.approx_cut_table(_measure_versions(spark, data_dir), presets.MEASURES, 10, 0.001)
 
 
-def impute_reports(reports: DataFrame, categories=tuple(presets.CATEGORIES)) -> DataFrame:
+def impute_reports(reports: DataFrame, categories=tuple(presets.CATEGORIES), keep=()) -> DataFrame:
     """Current reports prepared for mining: identifiers dropped, measures read and imputed, categories imputed.
 
     The report key is kept as the row identity. Fill values are fitted on the current reports. Only
     the measure and category columns are carried through the shuffle that picks the current rows;
-    the drop lists then remove whatever identifier or pre-coded columns remain.
+    the drop lists then remove whatever identifier or pre-coded columns remain. Columns in ``keep`` stay as they are.
     """
-    wanted = [c for c in reports.columns if c in set(presets.MEASURES) | set(categories)]
+    wanted = [c for c in reports.columns if c in set(presets.MEASURES) | set(categories) | set(keep)]
     current = current_reports(reports, wanted)
-    trimmed = drop_named_columns(current, [c for c in presets.MINING_DROP_COLUMNS if c != presets.REPORT_KEY])
+    trimmed = drop_named_columns(current, [c for c in presets.MINING_DROP_COLUMNS if c not in (presets.REPORT_KEY, *keep)])
     trimmed = drop_columns_containing(trimmed, presets.CODED_COLUMN_MARKER)
     typed = cut_lineage(cast_to_int(trimmed, presets.MEASURES))
     fills = impute.fit_truncated_mean(typed, presets.MEAN_MEASURES)
@@ -91,14 +92,15 @@ def impute_reports(reports: DataFrame, categories=tuple(presets.CATEGORIES)) ->
     return impute.apply_fills(typed, fills)
 
 
-def _labelled(spark: SparkSession, data_dir: str, categories=()) -> DataFrame:
-    """Current reports with each measure replaced by its bucket label, beside the imputed ``categories``."""
-    imputed = impute_reports(read_reports(spark, data_dir), categories)
+def _labelled(spark: SparkSession, data_dir: str, categories=(), keep=()) -> DataFrame:
+    """Current reports with each measure replaced by its bucket label, beside the imputed ``categories`` and ``keep``."""
+    imputed = impute_reports(read_reports(spark, data_dir), categories, keep)
     cuts = binning.fit_exact_cuts(imputed, presets.MEASURES)
     return imputed.select(
         presets.REPORT_KEY,
         *[bucket_label(binning.bucket_of(c, cuts[c])).alias(c) for c in presets.MEASURES],
         *categories,
+        *keep,
     )
 
 
@@ -193,12 +195,36 @@ def mine_attribute_rules(
     Items that more than ``max_item_share`` of the reports have are ignored: most categories have one value
     that nearly every report shares.
     """
-    labelled = _labelled(spark, data_dir, presets.CATEGORIES)
-    target = item_token(target_column, F.col(target_column).cast("string")).alias("target")
-    baskets = patterns.baskets_from_columns(labelled, [target], [*presets.MEASURES, *presets.CATEGORIES])
+    baskets = _attribute_baskets(spark, data_dir, target_column).drop("year")
     return patterns.rules_to_own_target(cut_lineage(baskets), support, confidence, max_items, max_item_share)
 
 
+def _attribute_baskets(spark: SparkSession, data_dir: str, target_column: str) -> DataFrame:
+    """Each current report's category and measure ``items``, its ``target`` item and the ``year`` of its date."""
+    labelled = _labelled(spark, data_dir, presets.CATEGORIES, ["date"])
+    target = item_token(target_column, F.col(target_column).cast("string")).alias("target")
+    return patterns.baskets_from_columns(labelled, [target, F.year(read_date()).alias("year")], [*presets.MEASURES, *presets.CATEGORIES])
+
+
+def attribute_rules_by_year(
+    spark: SparkSession,
+    data_dir: str,
+    target_column: str = "total_injured_form_55a",
+    max_items: int = presets.MAX_ITEMS,
+    support: float = presets.MIN_SUPPORT,
+    confidence: float = presets.MIN_CONFIDENCE,
+    max_item_share: float = 1.0,
+) -> DataFrame:
+    """How each rule of :func:`mine_attribute_rules` held in every year: its support, confidence and lift there.
+
+    The rules are found over all years together; no limit applies within a year. Reports without a real date count
+    for the rules but in no year.
+    """
+    baskets = cut_lineage(_attribute_baskets(spark, data_dir, target_column))
+    rules = patterns.rules_to_own_target(baskets.drop("year"), support, confidence, max_items, max_item_share)
+    return patterns.rules_by_period(rules, baskets.where(F.col("year").isNotNull()), "year")
+
+
 def top_itemsets(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """The ``n`` most frequent itemsets of the incident baskets."""
     return patterns.top_itemsets(frequent_itemsets(spark, data_dir), n)
