@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railmine.llm.samples import labelled_texts, smallest_hashes
+
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE = 6000
 #: Lengths of n-grams in bytes, and bits of the hashed feature space.
@@ -63,18 +65,18 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn a model from ``docs(doc_id, text)`` and ``labels(doc_id, quality)`` with quality 0 or 1.
 
-    The sample has the labelled documents with the smallest hashes of their ids. Labels without an id or a
-    class don't count. Without documents of both classes, every document scores the share of class 1, or 0.5.
+    The sample has the labelled documents with the smallest hashes of their ids, each once. Labels without an id
+    or a class don't count. Without documents of both classes, every document scores the share of class 1, or 0.5.
     """
     labels = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("y"))
-    picked = labels.orderBy(F.xxhash64("doc_id", F.lit(12)), "doc_id").limit(SAMPLE)
+    picked = smallest_hashes(labels, "doc_id", SAMPLE, 12, labels.count())
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"y": b["y"], "found": [features(t).tobytes() for t in b["text"]]})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "y": b["y"], "found": [features(t).tobytes() for t in b["text"]]})
 
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").orderBy("doc_id", "text").select("text", "y")
-    sample = sample.mapInPandas(rows, "y int, found binary").toPandas()
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    sample = labelled_texts(docs, picked).mapInPandas(rows, f"doc_id {doc_id}, y int, found binary").toPandas().sort_values("doc_id")
     return fit_linear([np.frombuffer(x, dtype=np.int32) for x in sample["found"]], sample["y"].to_numpy(dtype=np.int64))
 
 

@@ -5,7 +5,9 @@ letters become the plain letter. An entry matches at the start of a word and cou
 log ratio of its rates in toxic and in other documents. Words inside an exception phrase don't count.
 The sum is divided by the text's length and turned into a probability.
 
-Lexicon, weights and the final scale are learned from a bounded sample of labelled documents.
+Lexicon, weights, exception phrases and the final scale are learned from a bounded sample of labelled documents.
+A phrase of two words is an exception if one of them is in the lexicon, yet the phrase is no more usual in toxic
+documents than in others.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railmine.llm.samples import labelled_texts, smallest_hashes
+
 #: Digits written for letters.
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 #: Cyrillic and Greek letters that look like Latin ones.
@@ -31,17 +35,22 @@ LOOKALIKES = {
     "і": "i", "ј": "j", "ѕ": "s", "ԁ": "d", "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p",
     "τ": "t", "υ": "u", "χ": "x",
 }
-#: Phrases in which a listed word is harmless.
+#: Phrases in which a listed word is harmless, besides those that are learned.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clownfish", "class clown", "stupid mistake", "worthless check")
 #: Labelled documents of each class that the lexicon is learned from, at most.
 SAMPLE = 4000
-#: Lengths of learned entries, the least number of toxic documents with an entry, and its least weight.
+#: Lengths of learned entries, the least number of toxic documents with an entry (and of others with an exception
+#: phrase), and the least weight of an entry.
 LENGTHS, LEAST_DOCS, LEAST_WEIGHT = range(3, 13), 5, math.log(8)
 #: From this score on, a document counts as toxic.
 THRESHOLD = 0.3
+COUNTS = "entry string, toxic int, docs long, times long"
 
 _FOLD = str.maketrans(DIGITS | LOOKALIKES)
 _WORD = re.compile(r"\w+")
+_PAIR = re.compile(r"\b(?=(\w+ \w+))\w")
+#: What may follow an exception phrase.
+_PLURAL = re.compile(r"(?:e?s)?\b")
 
 
 def fold(text: str) -> str:
@@ -80,7 +89,8 @@ class ToxicityModel:
             if start and text[start - 1].isalnum():
                 continue
             if weight is None:
-                harmless.update(range(start, end + 1))
+                if _PLURAL.match(text, end + 1):
+                    harmless.update(range(start, end + 1))
             else:
                 best[start] = max(weight, best.get(start, 0.0))
         total = sum(w for at, w in best.items() if at not in harmless)
@@ -94,19 +104,18 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = EXCEPTIONS) -> ToxicityModel:
     """Learn a model from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    At most SAMPLE documents of each class are read, those with the smallest hashes of their ids. Labels
+    At most SAMPLE documents of each class are read, those with the smallest hashes of their ids, each once. Labels
     without an id or a class don't count. Without documents of both classes the model finds nothing toxic.
+    ``exceptions`` are phrases that hold in any case; others are learned.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     shares = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(shares) < 2:
         return ToxicityModel({}, exceptions)
-    by_hash = F.xxhash64("doc_id", F.lit(11))
-    picked = [labels.where(F.col("toxic") == y).orderBy(by_hash, "doc_id").limit(SAMPLE) for y in (0, 1)]
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "toxic").cache()
-    counts = sample.mapInPandas(_count_prefixes, "entry string, toxic int, docs long, times long").groupBy("entry").agg(
-        *[F.sum(F.when(F.col("toxic") == y, F.col(c)).otherwise(0)).alias(f"{c}{y}") for c in ("docs", "times") for y in (0, 1)]
-    )
+    picked = [smallest_hashes(labels.where(F.col("toxic") == y), "doc_id", SAMPLE, 11, shares[y]) for y in (0, 1)]
+    sample = labelled_texts(docs, picked[0].union(picked[1]).withColumnRenamed("toxic", "y")).select("text", F.col("y").alias("toxic")).cache()
+    by_class = [F.sum(F.when(F.col("toxic") == y, F.col(c)).otherwise(0)).alias(f"{c}{y}") for c in ("docs", "times") for y in (0, 1)]
+    counts = sample.mapInPandas(_count_prefixes, COUNTS).groupBy("entry").agg(*by_class)
     words = counts.where("entry = ''").first()
     if words is None or not words["times0"] or not words["times1"]:
         sample.unpersist()
@@ -114,6 +123,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] =
     weight = F.log((F.col("times1") + 0.5) / F.lit(words["times1"])) - F.log((F.col("times0") + 0.5) / F.lit(words["times0"]))
     strong = counts.where(F.col("docs1") >= LEAST_DOCS).select("entry", "docs1", weight.alias("w")).where(F.col("w") >= LEAST_WEIGHT)
     model = ToxicityModel(_distinct_entries({r["entry"]: (r["w"], r["docs1"]) for r in strong.collect()}), exceptions)
+    phrases = sample.mapInPandas(_pair_counter(model), COUNTS).groupBy("entry").agg(*by_class).where(F.col("docs0") >= LEAST_DOCS).where(weight <= 0)
+    model = ToxicityModel(model.weights, (*exceptions, *sorted(r["entry"] for r in phrases.collect())))
 
     def densities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -126,6 +137,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] =
     return model
 
 
+def _pair_counter(model: ToxicityModel):
+    """Counts neighbouring words of which one is in the lexicon, in the form of ``_count_prefixes``."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        docs, times, listed = Counter(), Counter(), tuple(model.weights)
+        for b in batches:
+            for text, toxic in zip(b["text"], b["toxic"]):
+                own = Counter(_PAIR.findall(fold(text or "")))
+                own = {(p, toxic): n for p, n in own.items() if any(w.startswith(listed) for w in p.split(" "))}
+                docs.update(own.keys())
+                times.update(own)
+        yield _as_counts(docs, times)
+
+    return count
+
+
+def _as_counts(docs: Counter, times: Counter) -> pd.DataFrame:
+    return pd.DataFrame([(e, y, n, times[e, y]) for (e, y), n in docs.items()], columns=["entry", "toxic", "docs", "times"])
+
+
 def _count_prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How many documents have each word beginning, and how often; '' stands for any word."""
     docs, times = Counter(), Counter()
@@ -140,7 +171,7 @@ def _count_prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             docs.update((e, toxic) for e in own)
             for e, n in own.items():
                 times[e, toxic] += n
-    yield pd.DataFrame([(e, y, n, times[e, y]) for (e, y), n in docs.items()], columns=["entry", "toxic", "docs", "times"])
+    yield _as_counts(docs, times)
 
 
 def _distinct_entries(found: dict[str, tuple[float, int]]) -> dict[str, float]:

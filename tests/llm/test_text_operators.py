@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
-from railmine.llm import licences, packing, passages, quality, queries, revisits, token_counts, toxicity
+from railmine.llm import licences, packing, passages, quality, queries, revisits, samples, token_counts, toxicity
 
 DOCS = "doc_id long, text string, n_words string, score string"
 
@@ -196,9 +196,28 @@ def test_folding_boundaries_and_exceptions():
     assert model.density("You 1D10T!") == model.density("You іdіоt!") == model.density("You idiot!") > 0
     assert model.density("the trash can") == model.density("a superidiot") == model.density(None) == model.density("") == 0
     assert model.density("trash can, trash") > 0 == model.density("trash can " * 100_000)
+    assert model.density("trash cans") == 0 < model.density("trash candles")
     assert model.score("idiot") > 0.5 > model.score("")
 
 
+def test_exception_phrases_are_learned(spark):
+    rng = random.Random(2)  # made-up words; "grolk" is an insult except in "grolk stew"
+    plain = lambda: " ".join(rng.choices(["river", "table", "seven", "moon", "walk"], k=40))
+    rows = [(i, f"{plain()} you grolk {plain()}" if i % 2 else f"{plain()} {'grolk stew' if i % 20 == 0 else ''} {plain()}", i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows + rows[:50], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.drop("toxic"), table.drop("text"))
+    assert "grolk stew" in model.exceptions and "you grolk" not in model.exceptions
+    assert model.density("hot grolk stew") == 0 < model.density("you grolk, stew")
+
+
+def test_sample_has_the_smallest_hashes(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    by_hash = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(samples.RANGE))
+    want = {r[0] for r in rows.orderBy(by_hash, "doc_id").limit(50).collect()}
+    assert {r[0] for r in samples.smallest_hashes(rows, "doc_id", 50, 3, 20_000).collect()} == want
+    assert samples.smallest_hashes(rows.limit(30), "doc_id", 50, 3, 30).count() == 30
+
+
 @pytest.mark.parametrize("label", ["toxic", "quality"])
 def test_held_out_accuracy_of_classifiers(spark, data_root, label):
     folder = os.path.join(data_root, "sf0.1")
