@@ -16,6 +16,7 @@ import random
 import re
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from railmine.session import cut_lineage
 LENGTH = 2048
 CLOSING_ID = 0
 #: Pieces of a shard, islands of a shard, solutions of an island, epochs, and generations of an epoch.
-SHARD, ISLANDS, POPULATION, EPOCHS, GENERATIONS = 4096, 2, 4, 2, 6
+SHARD, ISLANDS, POPULATION, EPOCHS, GENERATIONS = 4096, 2, 8, 2, 40
 #: Sequences filled to this share may be copied into other solutions.
 WELL_FILLED = 0.98
 #: How the byte-level vocabulary splits a text before it merges bytes.
@@ -125,32 +126,36 @@ def _evolver(length: int, epoch: int):
                 island = Island([int(x) for x in row.lengths], length, random.Random(f"{row.shard} {row.island} {epoch}"))
                 island.settle([list(map(int, s)) for s in row.solutions])
                 island.evolve(GENERATIONS)
-                best = island.solutions[0]
                 yield pd.DataFrame(
                     {"shard": [row.shard], "island": [row.island], "lengths": [row.lengths],
-                     "solutions": [[island.numbers(s) for s in island.solutions]], "fitness": [island.fitness(best)]}
+                     "solutions": [[island.numbers(s) for s in island.solutions]], "fitness": [island.solutions[0].fitness]}
                 )
 
     return evolve
 
 
+class Packing(NamedTuple):
+    """Bins of item numbers, and the load of each bin."""
+
+    bins: list[list[int]]
+    loads: list[int]
+    fitness: float
+
+
 class Island:
-    """A population of packings. A packing is a list of bins, a bin a list of item numbers."""
+    """A population of packings, the best one first."""
 
     def __init__(self, lengths: list[int], capacity: int, rng: random.Random):
         self.lengths, self.capacity, self.rng = lengths, capacity, rng
-        self.solutions: list[list[list[int]]] = []
-
-    def load(self, items: list[int]) -> int:
-        return sum(self.lengths[i] for i in items)
+        self.solutions: list[Packing] = []
 
-    def fitness(self, bins: list[list[int]]) -> float:
-        """Fewer bins first; among as many, those with full bins beside emptier ones."""
-        return -len(bins) + sum((self.load(b) / self.capacity) ** 2 for b in bins) / (len(bins) + 1)
+    def packing(self, bins: list[list[int]], loads: list[int]) -> Packing:
+        """Fewer bins are fitter; among as many, those with full bins beside emptier ones."""
+        return Packing(bins, loads, -len(bins) + sum(x * x for x in loads) / self.capacity**2 / (len(bins) + 1))
 
-    def numbers(self, bins: list[list[int]]) -> list[int]:
+    def numbers(self, solution: Packing) -> list[int]:
         of = [0] * len(self.lengths)
-        for k, items in enumerate(bins):
+        for k, items in enumerate(solution.bins):
             for i in items:
                 of[i] = k
         return of
@@ -161,22 +166,22 @@ class Island:
             bins: dict[int, list[int]] = {}
             for i, k in enumerate(numbers):
                 bins.setdefault(k, []).append(i)
-            self.solutions.append(list(bins.values()))
+            self.solutions.append(self.packing(list(bins.values()), [sum(self.lengths[i] for i in b) for b in bins.values()]))
         for k in range(len(self.solutions), POPULATION):
-            self.solutions.append(self.best_fit(range(len(self.lengths)), [], 0.02 * k))
-        self.solutions.sort(key=self.fitness, reverse=True)
+            self.solutions.append(self.best_fit(range(len(self.lengths)), [], [], 0.02 * k))
+        self.solutions.sort(key=lambda s: s.fitness, reverse=True)
 
-    def best_fit(self, items, bins: list[list[int]], noise: float = 0.0) -> list[list[int]]:
+    def best_fit(self, items, bins: list[list[int]], loads: list[int], noise: float = 0.0) -> Packing:
         """Put items, long ones first, into the bins that they fill most, opening new bins where none has room."""
-        by_room: list[list[int]] = [[] for _ in range(self.capacity + 1)]
+        lengths, capacity = self.lengths, self.capacity
+        by_room: dict[int, list[int]] = {}
         rooms = 0  # bit r is set if a bin has room r
-        for k, b in enumerate(bins):
-            room = self.capacity - self.load(b)
-            by_room[room].append(k)
-            rooms |= 1 << room
-        key = (lambda i: -self.lengths[i] * (1 + noise * self.rng.random())) if noise else (lambda i: -self.lengths[i])
+        for k, load in enumerate(loads):
+            by_room.setdefault(capacity - load, []).append(k)
+            rooms |= 1 << (capacity - load)
+        key = (lambda i: -lengths[i] * (1 + noise * self.rng.random())) if noise else (lambda i: -lengths[i])
         for i in sorted(items, key=key):
-            size = self.lengths[i]
+            size = lengths[i]
             fitting = rooms >> size
             if fitting:
                 room = size + (fitting & -fitting).bit_length() - 1
@@ -184,30 +189,34 @@ class Island:
                 if not by_room[room]:
                     rooms ^= 1 << room
             else:
-                room, k = self.capacity, len(bins)
+                room, k = capacity, len(bins)
                 bins.append([])
+                loads.append(0)
             bins[k].append(i)
-            by_room[room - size].append(k)
+            loads[k] += size
+            by_room.setdefault(room - size, []).append(k)
             rooms |= 1 << (room - size)
-        return bins
+        return self.packing(bins, loads)
 
-    def cross(self, a: list[list[int]], b: list[list[int]]) -> list[list[int]]:
+    def cross(self, a: Packing, b: Packing) -> Packing:
         """Copy well-filled bins of ``b`` into ``a``; bins of ``a`` with the same items are dissolved."""
-        full = [x for x in b if self.load(x) >= WELL_FILLED * self.capacity]
-        injected = self.rng.sample(full, len(full) // 2)
-        taken = {i for x in injected for i in x}
-        kept, displaced = [list(x) for x in injected], []
-        for x in a:
-            poor = self.load(x) < WELL_FILLED * self.capacity and self.rng.random() < 0.5
+        least = WELL_FILLED * self.capacity
+        full = [k for k, load in enumerate(b.loads) if load >= least]
+        injected = self.rng.sample(full, self.rng.randint(0, len(full) // 2))
+        kept, loads, displaced = [list(b.bins[k]) for k in injected], [b.loads[k] for k in injected], []
+        taken = {i for x in kept for i in x}
+        for x, load in zip(a.bins, a.loads):
+            poor = load < least and self.rng.random() < 0.5
             if poor or not taken.isdisjoint(x):
                 displaced += [i for i in x if i not in taken]
             else:
                 kept.append(list(x))
-        return self.best_fit(displaced, kept)
+                loads.append(load)
+        return self.best_fit(displaced, kept, loads)
 
     def evolve(self, generations: int) -> None:
         for _ in range(generations):
             a, b = self.rng.sample(self.solutions, 2)
             self.solutions.append(self.cross(a, b))
-            self.solutions.sort(key=self.fitness, reverse=True)
+            self.solutions.sort(key=lambda s: s.fitness, reverse=True)
             del self.solutions[POPULATION:]

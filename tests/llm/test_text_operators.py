@@ -92,6 +92,22 @@ def test_packing_gives_back_every_document(spark):
     assert packing.pack(pieces.limit(0), 64).collect() == []
 
 
+def test_evolution_saves_sequences_that_best_fit_needs(spark):
+    rng, lengths = random.Random(1), []
+    for _ in range(400):  # three pieces that fill a sequence together
+        a = rng.randint(409, 1024)
+        b = rng.randint(256, (2048 - a) * 3 // 4)
+        lengths += [a, b, 2048 - a - b]
+    rooms = []
+    for n in sorted(lengths, reverse=True):
+        room = min((r for r in rooms if r >= n), default=None)
+        if room is not None:
+            rooms.remove(room)
+        rooms.append((2048 if room is None else room) - n)
+    pieces = spark.createDataFrame([(i, 0, 0, n, 1) for i, n in enumerate(lengths)], packing.PIECES)
+    assert 400 <= packing.pack(pieces).select("sequence_id").distinct().count() < len(rooms) - 1
+
+
 def test_repeated_pieces_are_packed_in_many_shards(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD", 50)
     pieces = spark.createDataFrame([(7, 0, 0, 30, 1)] * 400 + [(8, 0, 0, 64, 1)], packing.PIECES).repartition(3)
