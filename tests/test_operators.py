@@ -201,3 +201,11 @@ def test_rows_without_a_county_are_kept_dropped_or_stop_the_job(spark):
     assert points("null") == [(1, 1, 5.0, None), (1, 2, None, None)] and points("drop") == [(1, 1, 5.0, None)]
     with pytest.raises(Exception, match="codes 1, 2"):
         points("error")
+
+
+def test_cluster_locations_broadcasts_no_reports(spark):
+    clustered = spark.sql("select * from values ('a', 1), ('b', 1), ('c', 0), ('d', 0) as t(k, cluster)")
+    located = spark.sql("select * from values ('a', 1d, 2d), ('b', 1d, 2d), ('c', 3d, null) as t(k, latitude, longitude)")
+    counted = km.cluster_locations(clustered, located, "k")
+    assert [tuple(r) for r in counted.collect()] == [(1, 1.0, 2.0, 2)]
+    assert "Broadcast" not in counted._jdf.queryExecution().executedPlan().toString()
