@@ -41,6 +41,29 @@ def test_itemsets_and_rules_match_brute_force(spark, small):
         assert abs(r["support"] - want[both] / n) < 1e-12
 
 
+def test_patterns_with_items_of_every_basket_match_brute_force(spark):
+    rng = random.Random(8)
+    baskets = [["all", "every", *rng.sample("abcdef", rng.randrange(6))] for _ in range(300)]
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<string>").repartition(3)
+    counts = Counter(s for b in baskets for k in range(1, len(b) + 1) for s in combinations(sorted(b), k))
+    model = patterns.fit_fpgrowth(df, 0.1, 0.1)
+    got = {tuple(r["items"]): r["freq"] for r in patterns.frequent_itemsets(model).collect()}
+    assert got == {s: n for s, n in counts.items() if n >= 30} and got["all", "every"] == 300
+    rules = patterns.association_rules(model)
+    lifted = {r["antecedent"][0] for r in rules.collect() if r["consequent"] == ["a"] and len(r["antecedent"]) == 1 and r["lift"] > 1}
+    assert lifted and {r["antecedent"][0] for r in patterns.rules_for_consequent(rules, "a").collect()} == lifted
+    empty = patterns.fit_fpgrowth(df.limit(0), 0.1, 0.1)
+    assert patterns.frequent_itemsets(empty).collect() == patterns.association_rules(empty).collect() == []
+
+
+def test_patterns_are_counted_on_one_bit_for_each_item_and_basket(spark):
+    df = spark.range(6400).selectExpr("filter(array('even', if(id % 3 = 0, 'third', null), string(id)), x -> x is not null) as items")
+    tables = patterns.bit_tables(df.coalesce(1), ["even", "third"])
+    assert tables.selectExpr("sum(octet_length(bits))").first()[0] == 2 * 6400 / 8
+    counted = patterns.count_patterns(tables, 2, [((0,), [1]), ((1,), [1])]).sort("pattern").collect()
+    assert [tuple(r) for r in counted] == [(0, 1, 2134), (1, 1, 2134)]
+
+
 def test_baskets_are_sorted_and_one_item_per_measure(spark, small):
     rows = mining.incident_baskets(spark, small).collect()
     for r in rows:
