@@ -12,13 +12,17 @@ source:
 A version may arrive at any time and must never be dropped, so streaming state would hold every report
 for good. The queries therefore keep none. :func:`curated_view` picks the current row of each report from
 the log, starting from the latest snapshot, and :func:`compact` writes a new snapshot, which has one row
-for each report, so the part of the log that is read stays short. Stopping and restarting a query resumes
-from its checkpoint with nothing lost or doubled.
+for each report, so only newer log entries need sorting out. A snapshot says which log entry is the current
+one and keeps its few key columns; long texts such as narratives stay in the log and are never shuffled to
+pick a row. Stopping and restarting a query resumes from its checkpoint with nothing lost or doubled.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,9 @@ from railmine.session import stage_path
 from railmine.sources.ingest import RESULT_COLUMNS, flag_invalid, known_states
 from railmine.sources.tables import read_county_points, read_reports, REPORTS_SCHEMA, table_path
 
+#: Columns of the log that snapshots keep.
+KEY_COLUMNS = [c for c in RESULT_COLUMNS if c != "versions"]
+
 
 def report_stream(
     spark: SparkSession,
@@ -94,7 +101,7 @@ def run_ingest_stream(
 def _latest_snapshot(spark: SparkSession, output: str) -> tuple[str, int] | None:
     """(path, last batch id) of the newest compacted snapshot, if any."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(output + "/snapshots")
+    root = jvm.org.apache.hadoop.fs.Path(output + "/current")
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return None
@@ -110,23 +117,36 @@ def _latest_snapshot(spark: SparkSession, output: str) -> tuple[str, int] | None
 
 
 def _current_rows(spark: SparkSession, output: str) -> DataFrame:
-    """Each report's highest revision and its ``revisions``, from the latest snapshot and the log entries after it."""
-    log = spark.read.parquet(output + "/updates")
+    """Each report's highest revision: ``KEY_COLUMNS``, the ``batch_id`` of its log entry and all ``revisions``."""
+    log = spark.read.parquet(output + "/updates").select(*KEY_COLUMNS, "batch_id", "revisions")
     snapshot = _latest_snapshot(spark, output)
     if snapshot is not None:
         path, upto = snapshot
-        log = log.where(F.col("batch_id") > F.lit(upto)).drop("batch_id").unionByName(spark.read.parquet(path))
-    rest = [c for c in log.columns if c not in (presets.REPORT_KEY, presets.REVISION, "revisions", "batch_id")]
+        log, known = log.where(F.col("batch_id") > F.lit(upto)), spark.read.parquet(path)
+        if log.isEmpty():
+            return known
+        log = log.unionByName(known)
     latest = log.groupBy(presets.REPORT_KEY).agg(
-        F.max(F.struct(presets.REVISION, *rest)).alias("latest"),
+        F.max(F.struct(*KEY_COLUMNS[1:], "batch_id")).alias("latest"),
         F.array_distinct(F.flatten(F.collect_set("revisions"))).alias("revisions"),
     )
     return latest.select(presets.REPORT_KEY, "latest.*", "revisions")
 
 
-def curated_view(spark: SparkSession, output: str) -> DataFrame:
-    """One row per report key: its highest valid revision, and ``versions``, the number of its distinct revisions."""
-    return _current_rows(spark, output).withColumn("versions", F.size("revisions").cast("bigint")).drop("revisions")
+def curated_view(spark: SparkSession, output: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per report key: its highest valid revision, and ``versions``, the number of its distinct revisions.
+
+    It has the given ``columns``, or all; those that only the log has are joined if they are wanted.
+    """
+    current = _current_rows(spark, output).withColumn("versions", F.size("revisions").cast("bigint")).drop("revisions")
+    log = spark.read.parquet(output + "/updates").drop("revisions")
+    columns = list(columns or [*(c for c in log.columns if c != "batch_id"), "versions"])
+    rest = [c for c in columns if c not in current.columns]
+    if rest:
+        entry = [presets.REPORT_KEY, presets.REVISION, "batch_id"]
+        texts = log.dropDuplicates(entry).select(*[F.col(c).alias(f"_{c}") for c in entry], *rest)
+        current = current.join(texts, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in entry]))
+    return current.select(*columns)
 
 
 def compact(spark: SparkSession, output: str) -> None:
@@ -139,7 +159,7 @@ def compact(spark: SparkSession, output: str) -> None:
     snapshot = _latest_snapshot(spark, output)
     if newest is None or (snapshot is not None and snapshot[1] >= newest):
         return
-    _current_rows(spark, output).write.mode("overwrite").parquet(f"{output}/snapshots/upto={newest}")
+    _current_rows(spark, output).write.mode("overwrite").parquet(f"{output}/current/upto={newest}")
 
 
 def ingest_reports_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -158,4 +178,4 @@ def ingest_reports_stream(spark: SparkSession, data_dir: str, output: str | None
         glob="crossing_reports.parquet" if single else None,
     )
     compact(spark, out + "/tables")
-    return curated_view(spark, out + "/tables").select(*RESULT_COLUMNS)
+    return curated_view(spark, out + "/tables", RESULT_COLUMNS)

@@ -122,3 +122,19 @@ def test_stream_restart_equals_batch(spark, sf, tmp_path):
     quarantined = spark.read.parquet(out + "/quarantine").count()
     assert quarantined == spark.read.parquet(str(tmp_path / "batch") + "/quarantine").count()
     assert os.path.isdir(cp)
+
+
+def test_snapshot_leaves_texts_in_the_log(spark, small, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "tables")
+    landing.mkdir()
+    shutil.copy(table_path(small, "crossing_reports"), landing / "part-0.parquet")
+    reports, counties = read_reports(spark, small), read_county_points(spark, small)
+    ingest_stream.run_ingest_stream(spark, str(landing), counties, out, str(tmp_path / "checkpoints"))
+    ingest_stream.compact(spark, out)
+    view = ingest_stream.curated_view(spark, out, ingest.RESULT_COLUMNS)
+    assert not any("updates" in f for f in view.inputFiles())
+    assert "Exchange" not in view._jdf.queryExecution().executedPlan().toString()
+    batch = ingest.ingest(reports, counties, str(tmp_path / "batch"))
+    whole = ingest_stream.curated_view(spark, out).select(*batch.columns)
+    ok, why = same_rows(whole.collect(), batch.collect())
+    assert ok, why
